@@ -46,3 +46,36 @@ def mean_rounded(total: Column, count: Column) -> Column:
 def percent_rounded(part: Column, whole: Column) -> Column:
     """part x 100 / whole rounded half away from zero to two places; NULL on 0."""
     return round_ratio(part, whole, scale=100)
+
+
+def half_up_sql(numerator: str, denominator: str) -> str:
+    """SQL text for round(numerator / denominator) half away from zero, on integers.
+
+    Used by the reference SQL that the reports are tested against; both
+    operands must be exact integers (HUGEINT in DuckDB).
+    """
+    n, d = f"({numerator})", f"({denominator})"
+    return (
+        f"(CASE WHEN {d} = 0 THEN NULL "
+        f"WHEN ({n} < 0) <> ({d} < 0) THEN -((2 * abs({n}) + abs({d})) // (2 * abs({d}))) "
+        f"ELSE (2 * abs({n}) + abs({d})) // (2 * abs({d})) END)"
+    )
+
+
+def ratio_sql(money_numerator: str, denominator: str, scale: int = 1) -> str:
+    """SQL text for round(scale x numerator / denominator, 2), half away from zero.
+
+    `money_numerator` is a DECIMAL(.,4) amount or an integer, `denominator` a count.
+    """
+    n4 = f"CAST(({money_numerator}) * 10000 AS HUGEINT)"
+    d4 = f"CAST(({denominator}) AS HUGEINT) * 10000"
+    q = half_up_sql(f"{n4} * {100 * scale}", d4)
+    return f"CAST(CAST({q} AS DECIMAL(22,0)) * 0.01 AS DECIMAL(20,2))"
+
+
+def ratio_of_money_sql(money_numerator: str, money_denominator: str, scale: int = 100) -> str:
+    """SQL text for round(scale x a / b, 2) where both a and b are DECIMAL(.,4) amounts."""
+    n4 = f"CAST(({money_numerator}) * 10000 AS HUGEINT)"
+    d4 = f"CAST(({money_denominator}) * 10000 AS HUGEINT)"
+    q = half_up_sql(f"{n4} * {100 * scale}", d4)
+    return f"CAST(CAST({q} AS DECIMAL(22,0)) * 0.01 AS DECIMAL(20,2))"

@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.dates import day_number, month_name_padded, weekday_name_padded
-from emporium.functions.money import MONEY, line_total, mean_rounded, percent_rounded
+from emporium.functions.money import (
+    MONEY,
+    line_total,
+    mean_rounded,
+    percent_rounded,
+    ratio_of_money_sql,
+    ratio_sql,
+)
+from emporium.plans.store_load import STORE_CTES_SQL
+from emporium.plans.warehouse import FULL_WAREHOUSE_CTES_SQL
 
 Tables = Mapping[str, DataFrame]
 
@@ -373,3 +382,182 @@ def register_views(warehouse: Tables) -> list[str]:
     for name, view in WAREHOUSE_VIEWS.items():
         view(warehouse).createOrReplaceTempView(name)
     return list(WAREHOUSE_VIEWS)
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views under their
+# names), written independently of the DataFrame code above.
+def _with_store(body: str) -> str:
+    return f"WITH {STORE_CTES_SQL} {body}"
+
+
+def _with_warehouse(body: str) -> str:
+    return f"WITH {FULL_WAREHOUSE_CTES_SQL} {body}"
+
+
+_STORE_LINE_NAMES = """
+  FROM sale_products l JOIN sale s ON s.sale_id = l.sale_id
+  JOIN product p ON p.product_id = l.product_id
+  JOIN subcategory sc ON sc.subcategory_id = p.subcategory_id
+  JOIN category c ON c.category_id = sc.category_id"""
+
+_ORDER_TOTALS = """, order_totals AS (
+  SELECT s.sale_id, s.ordered_at, s.shipping_status, s.customer_id, s.is_paid,
+         sum(l.amount) AS items, sum(l.amount * l.price_per_piece) AS order_total
+  FROM sale s JOIN sale_products l ON l.sale_id = s.sale_id
+  GROUP BY s.sale_id, s.ordered_at, s.shipping_status, s.customer_id, s.is_paid)"""
+
+OLTP_SALES_BY_CATEGORY_SQL = _with_store(f"""
+SELECT c.category_name, count(DISTINCT l.sale_id) AS order_count,
+       CAST(sum(l.amount) AS BIGINT) AS items_sold,
+       CAST(sum(l.amount * l.price_per_piece) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_sql("sum(l.amount * l.price_per_piece)", "count(DISTINCT l.sale_id)")} AS avg_order_value
+{_STORE_LINE_NAMES}
+GROUP BY c.category_name""")
+
+OLTP_ORDERS_BY_STATUS_SQL = _with_store(_ORDER_TOTALS + f"""
+SELECT shipping_status, count(*) AS order_count, count(DISTINCT customer_id) AS unique_customers,
+       CAST(sum(items) AS BIGINT) AS total_items,
+       CAST(sum(order_total) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_sql("sum(order_total)", "count(*)")} AS avg_order_value,
+       count(*) FILTER (WHERE is_paid) AS paid_orders,
+       {ratio_sql("count(*) FILTER (WHERE is_paid)", "count(*)", 100)} AS paid_percentage
+FROM order_totals GROUP BY shipping_status""")
+
+OLTP_SALES_BY_WEEKDAY_SQL = _with_store(_ORDER_TOTALS + """
+SELECT rpad(dayname(ordered_at), 9, ' ') AS day_of_week,
+       CAST(dayofweek(ordered_at) AS INTEGER) AS day_number,
+       count(*) AS order_count, CAST(sum(items) AS BIGINT) AS items_sold,
+       CAST(sum(order_total) AS DECIMAL(20,4)) AS total_revenue
+FROM order_totals GROUP BY 1, 2""")
+
+OLTP_TOP_PRODUCTS_SQL = _with_store(f"""
+SELECT p.product_name, c.category_name, sc.subcategory_name,
+       CAST(sum(l.amount) AS BIGINT) AS total_items_sold,
+       CAST(sum(l.amount * l.price_per_piece) AS DECIMAL(20,4)) AS total_revenue,
+       count(DISTINCT l.sale_id) AS number_of_orders
+{_STORE_LINE_NAMES}
+GROUP BY 1, 2, 3
+ORDER BY total_revenue DESC, product_name, category_name, subcategory_name LIMIT 10""")
+
+OLTP_MONTHLY_SALES_SQL = _with_store(_ORDER_TOTALS + """
+SELECT CAST(year(ordered_at) AS INTEGER) AS year, CAST(month(ordered_at) AS INTEGER) AS month,
+       rpad(monthname(ordered_at), 9, ' ') AS month_name, count(*) AS total_orders,
+       CAST(sum(items) AS BIGINT) AS total_items_sold,
+       CAST(sum(order_total) AS DECIMAL(20,4)) AS total_revenue
+FROM order_totals GROUP BY 1, 2, 3""")
+
+_DAILY_CATEGORY = """
+  FROM fact_daily_sales d JOIN dim_category c ON c.category_key = d.category_key
+  GROUP BY c.category_name, c.category_group"""
+
+OLAP_SALES_BY_CATEGORY_SQL = _with_warehouse(f"""
+SELECT c.category_name, c.category_group, CAST(sum(d.total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(d.total_items_sold) AS BIGINT) AS total_items_sold,
+       CAST(sum(d.total_revenue) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_of_money_sql("sum(d.paid_revenue)", "sum(d.total_revenue)")} AS paid_percentage,
+       CAST(sum(d.unique_customers) AS BIGINT) AS unique_customers
+{_DAILY_CATEGORY}""")
+
+AGG_SALES_BY_CATEGORY_SQL = _with_warehouse(f"""
+SELECT c.category_name, c.category_group, CAST(sum(d.total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(d.total_items_sold) AS BIGINT) AS total_items_sold,
+       CAST(sum(d.total_revenue) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_sql("sum(d.average_order_value)", "count(d.average_order_value)")} AS avg_order_value,
+       CAST(sum(d.unique_customers) AS BIGINT) AS unique_customers,
+       CAST(sum(d.paid_revenue) AS DECIMAL(20,4)) AS paid_revenue
+{_DAILY_CATEGORY}""")
+
+_DAILY_MONTH = """
+  FROM fact_daily_sales d JOIN dim_time t ON t.date_key = d.date_key
+  GROUP BY t.year, t.month, t.month_name"""
+
+OLAP_MONTHLY_SALES_SQL = _with_warehouse(f"""
+SELECT t.year, t.month_name, CAST(sum(d.total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(d.total_items_sold) AS BIGINT) AS total_items_sold,
+       CAST(sum(d.total_revenue) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_sql("sum(d.average_order_value)", "count(d.average_order_value)")} AS avg_order_value,
+       CAST(sum(d.paid_revenue) AS DECIMAL(20,4)) AS paid_revenue
+{_DAILY_MONTH}""")
+
+AGG_SALES_BY_MONTH_SQL = _with_warehouse(f"""
+SELECT t.year, t.month, t.month_name, CAST(sum(d.total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(d.total_items_sold) AS BIGINT) AS total_items_sold,
+       CAST(sum(d.total_revenue) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_sql("sum(d.average_order_value)", "count(d.average_order_value)")} AS avg_order_value,
+       CAST(sum(d.unique_customers) AS BIGINT) AS unique_customers
+{_DAILY_MONTH}""")
+
+OLAP_QUARTERLY_PAID_SQL = _with_warehouse(f"""
+SELECT t.year, t.quarter, CAST(sum(d.total_revenue) AS DECIMAL(20,4)) AS total_revenue,
+       CAST(sum(d.paid_revenue) AS DECIMAL(20,4)) AS paid_revenue,
+       {ratio_of_money_sql("sum(d.paid_revenue)", "sum(d.total_revenue)")} AS paid_percent
+FROM fact_daily_sales d JOIN dim_time t ON t.date_key = d.date_key
+GROUP BY t.year, t.quarter""")
+
+_FACT_NAMES = """
+  FROM fact_sales f JOIN dim_product p ON p.product_key = f.product_key
+  JOIN dim_subcategory s ON s.subcategory_key = p.subcategory_key
+  JOIN dim_category c ON c.category_key = s.category_key
+  GROUP BY p.product_name, c.category_name"""
+
+OLAP_TOP_PRODUCTS_SQL = _with_warehouse(f"""
+SELECT p.product_name, c.category_name,
+       CAST(sum(f.total_amount) AS DECIMAL(20,4)) AS total_revenue,
+       CAST(sum(f.amount) AS BIGINT) AS total_items_sold,
+       count(DISTINCT f.sale_id) AS number_of_orders
+{_FACT_NAMES}
+ORDER BY total_revenue DESC, product_name, category_name LIMIT 10""")
+
+AGG_TOP_PRODUCTS_SQL = _with_warehouse(f"""
+SELECT p.product_name, c.category_name, CAST(sum(f.amount) AS BIGINT) AS total_items_sold,
+       CAST(sum(f.total_amount) AS DECIMAL(20,4)) AS total_revenue,
+       count(DISTINCT f.sale_id) AS number_of_orders
+{_FACT_NAMES}
+ORDER BY total_revenue DESC, product_name, category_name LIMIT 10""")
+
+OLAP_STATUS_STATS_SQL = _with_warehouse(f"""
+SELECT s.status_code, s.status_group, count(DISTINCT f.sale_id) AS total_orders,
+       CAST(sum(f.total_amount) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_sql("sum(f.total_amount)", "count(f.total_amount)")} AS avg_order_value,
+       {ratio_of_money_sql("coalesce(sum(f.total_amount) FILTER (WHERE f.is_paid), 0)",
+                           "sum(f.total_amount)")} AS paid_percentage
+FROM fact_sales f JOIN dim_status s ON s.status_key = f.status_key
+GROUP BY s.status_code, s.status_group""")
+
+AGG_STATUS_STATISTICS_SQL = _with_warehouse(f"""
+SELECT s.status_code, s.status_group, s.is_final, count(DISTINCT f.sale_id) AS total_orders,
+       CAST(sum(f.total_amount) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_sql("sum(f.total_amount)", "count(f.total_amount)")} AS avg_order_value
+FROM fact_sales f JOIN dim_status s ON s.status_key = f.status_key
+GROUP BY s.status_code, s.status_group, s.is_final""")
+
+OLAP_TOP_CUSTOMERS_SQL = _with_warehouse(f"""
+SELECT c.full_name, c.city, c.country, count(DISTINCT f.sale_id) AS total_orders,
+       CAST(sum(f.total_amount) AS DECIMAL(20,4)) AS total_spent,
+       {ratio_sql("sum(f.total_amount)", "count(f.total_amount)")} AS avg_order_value,
+       max(t.full_date) AS last_purchase
+FROM fact_sales f JOIN dim_customer c ON c.customer_key = f.customer_key AND c.is_current
+JOIN dim_time t ON t.date_key = f.date_key
+GROUP BY c.full_name, c.city, c.country
+ORDER BY total_spent DESC, full_name, city, country LIMIT 15""")
+
+AGG_CUSTOMER_STATISTICS_SQL = _with_warehouse(f"""
+SELECT c.customer_id, c.full_name, c.email, c.phone, c.city, c.state,
+       count(DISTINCT f.sale_id) AS total_orders,
+       CAST(sum(f.amount) AS BIGINT) AS total_items_purchased,
+       CAST(sum(f.total_amount) AS DECIMAL(20,4)) AS total_spent,
+       {ratio_sql("sum(f.total_amount)", "count(f.total_amount)")} AS avg_order_value
+FROM fact_sales f JOIN dim_customer c ON c.customer_key = f.customer_key AND c.is_current
+GROUP BY 1, 2, 3, 4, 5, 6
+ORDER BY total_spent DESC, customer_id LIMIT 20""")
+
+AGG_DASHBOARD_SQL = _with_warehouse(f"""
+SELECT count(DISTINCT sale_id) AS total_orders, CAST(sum(amount) AS BIGINT) AS total_items_sold,
+       CAST(sum(total_amount) AS DECIMAL(20,4)) AS total_revenue,
+       {ratio_sql("sum(total_amount)", "count(total_amount)")} AS avg_order_value,
+       count(DISTINCT customer_key) AS unique_customers,
+       count(DISTINCT product_key) AS products_sold,
+       count(DISTINCT sale_id) FILTER (WHERE is_paid) AS paid_orders,
+       {ratio_of_money_sql("coalesce(sum(total_amount) FILTER (WHERE is_paid), 0)",
+                           "sum(total_amount)")} AS paid_percentage
+FROM fact_sales""")

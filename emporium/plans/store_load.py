@@ -427,3 +427,65 @@ def load_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
     out.append(_rejects(log, "status_log", text("status_update_id"),
                         [(~F.col("_sale_ok"), "unknown_sale")]))
     return union_all(out)
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views under their
+# names): the rows each load accepts, written independently of the code above.
+STORE_CTES_SQL = """
+category AS (
+  SELECT category_id, category_name, logo FROM product_category
+  WHERE category_name IS NOT NULL AND category_name <> ''),
+subcategory AS (
+  SELECT subcategory_id, category_id, subcategory_name FROM product_subcategory
+  WHERE subcategory_name IS NOT NULL AND subcategory_name <> ''
+    AND category_id IN (SELECT category_id FROM category)),
+product AS (
+  SELECT product_id, public_id, product_name, description, price, stock, subcategory_id
+  FROM catalog_product
+  WHERE public_id IS NOT NULL AND subcategory_id IN (SELECT subcategory_id FROM subcategory)),
+address AS (
+  SELECT address_id, address_type AS type, country, state, town, zip, address_line
+  FROM postal_address WHERE address_line IS NOT NULL AND address_line <> ''),
+customer AS (
+  SELECT customer_id, first_name, last_name, email, telephone, default_address_id, password_hash
+  FROM shopper
+  WHERE email IS NOT NULL
+    AND (default_address_id IS NULL OR default_address_id IN (SELECT address_id FROM address))),
+customer_addresses AS (
+  SELECT customer_id, address_id FROM shopper_address
+  WHERE customer_id IN (SELECT customer_id FROM customer)
+    AND address_id IN (SELECT address_id FROM address)),
+sale AS (
+  SELECT sale_id, CAST(strptime(ordered_at, '%m/%d/%Y') AS DATE) AS ordered_at, shipping_status,
+         customer_id, address_id, coalesce(lower(is_paid) IN ('true', 't', '1'), false) AS is_paid
+  FROM shop_order
+  WHERE customer_id IN (SELECT customer_id FROM customer)
+    AND address_id IN (SELECT address_id FROM address)),
+sale_products AS (
+  SELECT DISTINCT sale_id, product_id, amount, price_per_piece FROM order_line
+  WHERE sale_id IN (SELECT sale_id FROM sale) AND product_id IN (SELECT product_id FROM product)),
+status_update AS (
+  SELECT DISTINCT status_update_id, sale_id, status_change,
+         CAST(strptime(update_date, '%m/%d/%Y') AS DATE) AS update_date
+  FROM status_log WHERE sale_id IN (SELECT sale_id FROM sale))
+"""
+
+LOAD_CATEGORIES_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM category"
+LOAD_SUBCATEGORIES_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM subcategory"
+LOAD_PRODUCTS_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM product"
+LOAD_ADDRESSES_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM address"
+LOAD_CUSTOMERS_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM customer"
+LOAD_CUSTOMER_ADDRESSES_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM customer_addresses"
+LOAD_SALES_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM sale"
+LOAD_ORDER_LINES_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM sale_products"
+LOAD_STATUS_UPDATES_SQL = f"WITH {STORE_CTES_SQL} SELECT * FROM status_update"
+LOAD_STORE_SQL = f"""WITH {STORE_CTES_SQL}
+SELECT 'category' AS table_name, count(*) AS row_count FROM category
+UNION ALL SELECT 'subcategory', count(*) FROM subcategory
+UNION ALL SELECT 'product', count(*) FROM product
+UNION ALL SELECT 'address', count(*) FROM address
+UNION ALL SELECT 'customer', count(*) FROM customer
+UNION ALL SELECT 'customer_addresses', count(*) FROM customer_addresses
+UNION ALL SELECT 'sale', count(*) FROM sale
+UNION ALL SELECT 'sale_products', count(*) FROM sale_products
+UNION ALL SELECT 'status_update', count(*) FROM status_update"""
