@@ -15,10 +15,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import reports, store_load, warehouse as wh
+from emporium.operators import scd2
+from emporium.plans import analysis, raw_checks, reports, store_load, warehouse as wh
 
 from emporium.session import work_path
-from emporium.sources.raw import extract_path, read_extracts
+from emporium.sources import fs
+from emporium.sources.raw import extract_path, read_extract, read_extracts
 from emporium.sources.tables import TableSet
 
 # Run date and calendar of the standard nightly build.
@@ -194,3 +196,129 @@ agg_customer_statistics = _warehouse_report(reports.agg_customer_statistics)
 agg_dashboard = _warehouse_report(reports.agg_dashboard)
 
 
+
+
+# checks of the raw extracts ---------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_checks.check_unique_keys(read_extracts(spark, data_dir))
+
+
+def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_checks.check_not_null_columns(read_extracts(spark, data_dir))
+
+
+def check_varchar_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_checks.check_varchar_lengths(read_extracts(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_checks.check_foreign_keys(read_extracts(spark, data_dir))
+
+
+# Tables audited by the row-count job: the ten raw extracts and an archive
+# table that a deployment may or may not have.
+AUDITED_TABLES = (
+    "product_category", "product_subcategory", "catalog_product", "postal_address", "shopper",
+    "shopper_address", "shopper_snapshot", "shop_order", "order_line", "status_log",
+    "sale_archive",
+)
+
+
+def raw_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the raw extracts; a table missing from the folder gets NULL."""
+    def resolve(name: str) -> DataFrame | None:
+        path = extract_path(data_dir, name)
+        if not fs.exists(spark, path):
+            return None
+        return spark.read.parquet(path)
+
+    return raw_checks.raw_table_row_counts(spark, AUDITED_TABLES, resolve)
+
+
+def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_checks.email_case_collisions(store_tables(spark, data_dir)["customer"])
+
+
+def unknown_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = store_tables(spark, data_dir)
+    return raw_checks.unknown_status_codes(store["sale"], store["status_update"])
+
+
+# analyses ------------------------------------------------------------------------
+
+def order_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.order_latest_status(store_tables(spark, data_dir))
+
+
+def order_status_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.order_status_resolution(spark, store_tables(spark, data_dir))
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.status_transition_counts(store_tables(spark, data_dir))
+
+
+def order_fulfilment_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.order_fulfilment_days(store_tables(spark, data_dir))
+
+
+def orders_to_unlinked_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.orders_to_unlinked_addresses(store_tables(spark, data_dir))
+
+
+def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.customer_lifetime_summary(store_tables(spark, data_dir))
+
+
+def line_price_vs_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.line_price_vs_catalogue(store_tables(spark, data_dir))
+
+
+def monthly_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.monthly_new_vs_returning(store_tables(spark, data_dir))
+
+
+def dense_order_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.dense_order_line_keys(store_tables(spark, data_dir), start=0)
+
+
+def orders_missing_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.orders_missing_from_fact(
+        store_tables(spark, data_dir), warehouse_tables(spark, data_dir)
+    )
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.revenue_reconciliation(
+        store_tables(spark, data_dir), warehouse_tables(spark, data_dir)
+    )
+
+
+def sales_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.sales_by_country_month(warehouse_tables(spark, data_dir))
+
+
+def daily_revenue_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.daily_revenue_rolling_7d(warehouse_tables(spark, data_dir))
+
+
+# customer history ------------------------------------------------------------------
+
+def scd2_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer version from replaying the dated customer extracts."""
+    return scd2.replay_snapshots(read_extract(spark, data_dir, "shopper_snapshot"))
+
+
+def scd2_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scd2.replay_change_counts(read_extract(spark, data_dir, "shopper_snapshot"))
+
+
+def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scd2.integrity_problems(scd2_snapshot_replay(spark, data_dir))
+
+
+def sales_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.sales_by_customer_version(
+        store_tables(spark, data_dir), scd2_snapshot_replay(spark, data_dir)
+    )
