@@ -16,12 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import scd2
-from emporium.plans import analysis, raw_checks, reports, store_load, warehouse as wh
+from emporium.operators.quality import ConstraintViolation
+from emporium.plans import analysis, operations, raw_checks, reports, store_load, warehouse as wh
 
 from emporium.session import work_path
 from emporium.sources import fs
 from emporium.sources.raw import extract_path, read_extract, read_extracts
-from emporium.sources.tables import TableSet
+from emporium.sources.tables import PublishStopped, TableSet
 
 # Run date and calendar of the standard nightly build.
 AS_OF = "2027-01-01"
@@ -322,3 +323,88 @@ def sales_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.sales_by_customer_version(
         store_tables(spark, data_dir), scd2_snapshot_replay(spark, data_dir)
     )
+
+
+# operations --------------------------------------------------------------------------
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all seventeen reports of the standard build as named outputs."""
+    outputs = TableSet(spark, fresh_root(spark, "reports"))
+    return operations.publish_reports(
+        store_tables(spark, data_dir), warehouse_tables(spark, data_dir), outputs
+    )
+
+
+def register_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.register_warehouse_views(spark, warehouse_tables(spark, data_dir))
+
+
+def layer_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = published_store(spark, data_dir)
+    warehouse = published_warehouse(spark, data_dir)
+    operations.register_warehouse_views(spark, warehouse.tables())
+    return operations.layer_table_counts(spark, store, warehouse)
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly run into new, empty store, warehouse and report folders."""
+    return operations.nightly_refresh(
+        spark,
+        read_extracts(spark, data_dir),
+        TableSet(spark, fresh_root(spark, "store")),
+        TableSet(spark, fresh_root(spark, "warehouse")),
+        TableSet(spark, fresh_root(spark, "reports")),
+        AS_OF,
+        CALENDAR,
+    )
+
+
+def etl_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, build it again from the same store, and check nothing changed."""
+    store = published_store(spark, data_dir).tables()
+    warehouse = TableSet(spark, fresh_root(spark, "warehouse"))
+    wh.run_etl(spark, store, warehouse, AS_OF, CALENDAR)
+    before = warehouse.tables()
+    first = {name: before[name] for name in before}
+    counts = wh.run_etl(spark, store, warehouse, AS_OF, CALENDAR)
+    after = warehouse.tables()
+    for name, table in first.items():
+        if table.exceptAll(after[name]).limit(1).count() or after[name].exceptAll(table).limit(1).count():
+            raise AssertionError(f"second run changed {name}")
+    return counts
+
+
+def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a build part way, show nothing became visible, then run it again to completion."""
+    store = published_store(spark, data_dir).tables()
+    warehouse = TableSet(spark, fresh_root(spark, "warehouse"))
+    try:
+        wh.run_etl(spark, store, warehouse, AS_OF, CALENDAR, stop_after="fact_sales")
+    except PublishStopped:
+        pass
+    if warehouse.current_version() is not None:
+        raise AssertionError("a stopped build published tables")
+    return wh.run_etl(spark, store, warehouse, AS_OF, CALENDAR)
+
+
+def load_store_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a store load part way, load again, then show a repeated load changes nothing."""
+    raw = read_extracts(spark, data_dir)
+    store = TableSet(spark, fresh_root(spark, "store"))
+    try:
+        store_load.load_store(spark, raw, store, stop_after="sale")
+    except PublishStopped:
+        pass
+    if store.current_version() is not None:
+        raise AssertionError("a stopped load published tables")
+    counts = store_load.load_store(spark, raw, store)
+    version = store.current_version()
+    try:
+        store_load.load_store(spark, raw, store)
+    except ConstraintViolation:
+        pass
+    else:
+        raise AssertionError("loading the same extracts twice was accepted")
+    if store.current_version() != version:
+        raise AssertionError("a failed load changed the published store")
+    return counts

@@ -60,6 +60,20 @@ def assign_dense_keys(
     return keyed
 
 
+def number_bounded(
+    df: DataFrame, order_by: Sequence[str | Column], key: str, start: int = 0
+) -> DataFrame:
+    """Like `assign_dense_keys` for a table whose size has a fixed bound.
+
+    Calendars, status lists and category lists hold at most a few thousand
+    rows, so one ordered window numbers them without a checkpoint.
+    """
+    ordered = Window.orderBy(*[_sort_column(c) for c in order_by])
+    return df.select(
+        (F.lit(start).cast("long") + F.row_number().over(ordered)).alias(key), *df.columns
+    )
+
+
 def max_key(df: DataFrame, key: str) -> int:
     """Largest key already used in a table, 0 when it is empty."""
     value = df.agg(F.max(key)).first()[0]

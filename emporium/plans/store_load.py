@@ -211,55 +211,73 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], STORE_SPECS[name].schema)
 
 
+def _constraint_counts(name: str, df: DataFrame) -> DataFrame:
+    """One aggregation pass over a table: (table_name, check, value) rows.
+
+    For each key, the rows whose key parts are all present and the number of
+    distinct keys among them (equal when the key is unique); for each NOT
+    NULL column its NULL count; for each text limit its violations.
+    """
+    spec = STORE_SPECS[name]
+    measures: list[tuple[str, Column]] = []
+    for key in (spec.primary_key, *spec.unique):
+        label = ",".join(key)
+        present = F.lit(True)
+        for column in key:
+            present = present & F.col(column).isNotNull()
+        measures.append((f"key_rows:{label}", F.count_if(present)))
+        measures.append((f"key_distinct:{label}", F.count_distinct(*[F.col(c) for c in key])))
+    not_null = list(spec.not_null) + [c for c in spec.primary_key if c not in spec.not_null]
+    for column in not_null:
+        measures.append((f"nulls:{column}", F.count_if(F.col(column).isNull())))
+    for column, limit in spec.max_length.items():
+        measures.append(
+            (f"too_long:{column}:{limit}", F.count_if(F.char_length(F.rtrim(F.col(column))) > limit))
+        )
+    counts = df.agg(*[expr.alias(f"m{i}") for i, (_, expr) in enumerate(measures)])
+    return counts.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(label).alias("check"),
+                     F.col(f"m{i}").cast("long").alias("value"))
+            for i, (label, _) in enumerate(measures)
+        ])).alias("c")
+    ).select("c.*")
+
+
 def constraint_findings(
-    tables: Mapping[str, DataFrame], verify_references: bool = False
+    tables: Mapping[str, DataFrame], verify_references: bool = False, limit: int = 5
 ) -> list[str]:
     """Human-readable store constraint violations of the given tables; empty when clean.
 
-    Keys, unique columns, NOT NULL columns and text limits are checked.
-    References hold by construction (every child was filtered against the
-    stored parent); `verify_references` checks them again.
+    Keys, unique columns, NOT NULL columns and text limits are measured in
+    one aggregation per table, all in one Spark job; repeated key values are
+    looked up only for keys that turn out not to be unique.  References hold
+    by construction (every child was filtered against the stored parent);
+    `verify_references` checks them again.
     """
+    counts = union_all([_constraint_counts(name, df) for name, df in tables.items()]).collect()
+    measured = {(row.table_name, row.check): row.value for row in counts}
     findings: list[str] = []
-    for name, df in tables.items():
-        spec = STORE_SPECS[name]
-        for key in (spec.primary_key, *spec.unique):
-            repeated = unique_violations(df, name, key)
-            for row in repeated.limit(5).collect():
+    for (table, check), value in sorted(measured.items()):
+        kind, _, detail = check.partition(":")
+        if kind == "key_rows" and value != measured[(table, f"key_distinct:{detail}")]:
+            repeated = unique_violations(tables[table], table, detail.split(","))
+            for row in repeated.limit(limit).collect():
                 findings.append(
-                    f"{name}: key ({row.key_columns}) = {row.key_value} occurs {row.occurrences} times"
-                )
-        checks = []
-        not_null = list(spec.not_null) + [
-            c for c in spec.primary_key if c not in spec.not_null
-        ]
-        if not_null:
-            checks.append(
-                null_counts(df, name, not_null)
-                .where(F.col("null_count") > 0)
-                .select(F.format_string("%s.%s has %d NULLs", "table_name", "column_name", "null_count"))
-            )
-        if spec.max_length:
-            checks.append(
-                length_violations(df, name, spec.max_length)
-                .where(F.col("violations") > 0)
-                .select(
-                    F.format_string(
-                        "%s.%s has %d values over %d characters",
-                        "table_name", "column_name", "violations", "max_length",
-                    )
-                )
-            )
-        if verify_references:
-            for column, parent, parent_column in spec.references:
-                checks.append(
-                    reference_violations(df, name, column, tables[parent], parent, parent_column)
-                    .where(F.col("violations") > 0)
-                    .select(F.format_string("%s.%s has %d dangling references",
-                                            "child_table", "child_column", "violations"))
+                    f"{table}: key ({row.key_columns}) = {row.key_value} occurs {row.occurrences} times"
                 )
-        for check in checks:
-            findings.extend(row[0] for row in check.collect())
+        elif kind == "nulls" and value:
+            findings.append(f"{table}.{detail} has {value} NULLs")
+        elif kind == "too_long" and value:
+            column, _, limit_text = detail.partition(":")
+            findings.append(f"{table}.{column} has {value} values over {limit_text} characters")
+    if verify_references:
+        for name, df in tables.items():
+            for column, parent, parent_column in STORE_SPECS[name].references:
+                found = reference_violations(df, name, column, tables[parent], parent,
+                                             parent_column).first()
+                if found.violations:
+                    findings.append(f"{name}.{column} has {found.violations} dangling references")
     return findings
 
 
