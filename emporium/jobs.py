@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import scd2
 from emporium.operators.quality import ConstraintViolation
-from emporium.plans import analysis, operations, raw_checks, reports, store_load, warehouse as wh
+from emporium.plans import analysis, approximate, operations, raw_checks, reports, store_load, warehouse as wh
 
 from emporium.session import work_path
 from emporium.sources import fs
@@ -408,3 +408,21 @@ def load_store_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     if store.current_version() != version:
         raise AssertionError("a failed load changed the published store")
     return counts
+
+
+# approximate aggregates ----------------------------------------------------------------
+
+def approx_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_dashboard(warehouse_tables(spark, data_dir))
+
+
+def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_monthly_unique_customers(warehouse_tables(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(store_tables(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_products(warehouse_tables(spark, data_dir))
