@@ -34,7 +34,7 @@ def _has_text(column: str) -> Column:
     return F.col(column).isNotNull() & (F.col(column) != F.lit(""))
 
 
-def _strict_date(text: Column, what: str) -> Column:
+def strict_date(text: Column, what: str) -> Column:
     """Parse date text, failing the job on text that is not a month-first date."""
     parsed = try_parse_month_day_year(text)
     return F.when(
@@ -117,7 +117,7 @@ def load_sales(orders: DataFrame, customers: DataFrame, addresses: DataFrame) ->
     kept = _sales_from(orders, customers, addresses)
     return kept.select(
         "sale_id",
-        _strict_date(F.col("ordered_at"), "ordered_at").alias("ordered_at"),
+        strict_date(F.col("ordered_at"), "ordered_at").alias("ordered_at"),
         "shipping_status",
         "customer_id",
         "address_id",
@@ -145,7 +145,7 @@ def load_sales_with_defaults(
     kept = _sales_from(orders, customers, addresses)
     parsed = {}
     if "ordered_at" in kept.columns:
-        parsed["ordered_at"] = _strict_date(F.col("ordered_at"), "ordered_at")
+        parsed["ordered_at"] = strict_date(F.col("ordered_at"), "ordered_at")
     if "is_paid" in kept.columns:
         parsed["is_paid"] = paid_flag(F.col("is_paid"))
     return apply_defaults(kept.withColumns(parsed), sale_defaults(as_of), SALE_COLUMNS)
@@ -169,7 +169,7 @@ def load_status_updates(log: DataFrame, sales: DataFrame) -> DataFrame:
         "status_update_id",
         "sale_id",
         "status_change",
-        _strict_date(F.col("update_date"), "update_date").alias("update_date"),
+        strict_date(F.col("update_date"), "update_date").alias("update_date"),
     )
 
 

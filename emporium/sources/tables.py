@@ -67,6 +67,11 @@ class TableSet:
         text = fs.read_text(self.spark, f"{self.root}/_manifests/v{version:08d}.json")
         return json.loads(text)
 
+    def meta(self) -> dict:
+        """What the newest version recorded about the run that published it."""
+        current = self.manifest()
+        return current.get("meta", {}) if current else {}
+
     def table_names(self) -> list[str]:
         current = self.manifest()
         return list(current["tables"]) if current else []
@@ -156,14 +161,17 @@ class Staging:
         raw = self.base["tables"][name]
         return _Entry(list(raw["paths"]), raw["rows"], raw["schema"])
 
-    def publish(self) -> dict:
-        """Make every table of this run visible at once; tables not written carry over."""
+    def publish(self, meta: dict | None = None) -> dict:
+        """Make every table of this run visible at once; tables not written carry over.
+
+        `meta` is stored with the version (a stream records its last batch there).
+        """
         tables = {}
         if self.base:
             tables.update(self.base["tables"])
         for name, entry in self.entries.items():
             tables[name] = {"paths": entry.paths, "rows": entry.rows, "schema": entry.schema}
-        manifest = {"version": self.version, "tables": tables}
+        manifest = {"version": self.version, "tables": tables, "meta": meta or {}}
         fs.write_text_atomic(
             self.table_set.spark,
             f"{self.table_set.root}/_manifests/v{self.version:08d}.json",
