@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from emporium.functions.money import MONEY, line_total
 from emporium.functions.status import status_rows
 from emporium.operators.keys import assign_dense_keys
-from emporium.plans.warehouse import SCHEMAS, latest_status, resolved_status
+from emporium.plans.store_load import STORE_CTES_SQL
+from emporium.plans.warehouse import (
+    FULL_WAREHOUSE_CTES_SQL,
+    SCHEMAS,
+    latest_status,
+    resolved_status,
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -274,3 +280,134 @@ def sales_by_customer_version(store: Tables, versions: DataFrame) -> DataFrame:
     return matched.select(
         "sale_id", "customer_id", "ordered_at", "customer_key", "city", "country", "revenue"
     )
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views under their
+# names), written independently of the DataFrame code above.
+_LATEST = """, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id
+    ORDER BY update_date DESC NULLS FIRST, status_update_id DESC) AS rn
+  FROM status_update)"""
+
+_SALE_REVENUE = """, sale_revenue AS (
+  SELECT sale_id, count(*) AS line_count, sum(amount) AS items,
+         sum(amount * price_per_piece) AS revenue
+  FROM sale_products GROUP BY sale_id)"""
+
+ORDER_LATEST_STATUS_SQL = f"""WITH {STORE_CTES_SQL} {_LATEST}
+SELECT sale_id, status_update_id, status_change, update_date FROM ranked WHERE rn = 1"""
+
+ORDER_STATUS_RESOLUTION_SQL = f"""WITH {STORE_CTES_SQL} {_LATEST},
+codes AS (SELECT * FROM (VALUES (1, 'Not sent'), (2, 'Processing'), (3, 'Shipped'),
+  (4, 'Delivered'), (5, 'Cancelled')) AS t(status_key, status_code))
+SELECT s.sale_id, s.shipping_status AS header_status, r.status_change AS latest_status,
+       CAST(coalesce(lc.status_key, hc.status_key, 1) AS BIGINT) AS status_key,
+       CASE WHEN lc.status_key IS NOT NULL THEN 'log'
+            WHEN hc.status_key IS NOT NULL THEN 'header' ELSE 'default' END AS rule
+FROM sale s LEFT JOIN ranked r ON r.sale_id = s.sale_id AND r.rn = 1
+LEFT JOIN codes lc ON lc.status_code = r.status_change
+LEFT JOIN codes hc ON hc.status_code = s.shipping_status"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""WITH {STORE_CTES_SQL}, ordered AS (
+  SELECT sale_id, status_change,
+         lag(status_change) OVER w AS from_status, lag(status_update_id) OVER w AS prev_id
+  FROM status_update
+  WINDOW w AS (PARTITION BY sale_id ORDER BY update_date ASC NULLS LAST, status_update_id ASC))
+SELECT from_status, status_change AS to_status, count(*) AS transitions,
+       count(DISTINCT sale_id) AS orders
+FROM ordered WHERE prev_id IS NOT NULL GROUP BY 1, 2"""
+
+ORDER_FULFILMENT_DAYS_SQL = f"""WITH {STORE_CTES_SQL}
+SELECT s.sale_id, s.ordered_at, min(u.update_date) AS delivered_on,
+       CAST(datediff('day', s.ordered_at, min(u.update_date)) AS INTEGER) AS days_to_deliver
+FROM sale s JOIN status_update u ON u.sale_id = s.sale_id
+WHERE s.ordered_at IS NOT NULL AND u.status_change = 'Delivered' AND u.update_date IS NOT NULL
+GROUP BY s.sale_id, s.ordered_at"""
+
+ORDERS_TO_UNLINKED_ADDRESSES_SQL = f"""WITH {STORE_CTES_SQL}
+SELECT s.sale_id, s.customer_id, s.address_id,
+       coalesce(s.address_id = c.default_address_id, false) AS is_default
+FROM sale s LEFT JOIN customer c ON c.customer_id = s.customer_id
+WHERE NOT EXISTS (SELECT 1 FROM customer_addresses l
+                  WHERE l.customer_id = s.customer_id AND l.address_id = s.address_id)"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""WITH {STORE_CTES_SQL}
+SELECT s.customer_id, min(s.ordered_at) AS first_order_date, max(s.ordered_at) AS last_order_date,
+       count(DISTINCT s.sale_id) AS orders, CAST(sum(l.amount) AS BIGINT) AS items,
+       CAST(sum(l.amount * l.price_per_piece) AS DECIMAL(20,4)) AS spent,
+       count(DISTINCT l.product_id) AS products
+FROM sale s JOIN sale_products l ON l.sale_id = s.sale_id GROUP BY s.customer_id"""
+
+LINE_PRICE_VS_CATALOGUE_SQL = f"""WITH {STORE_CTES_SQL}
+SELECT p.product_id, p.price AS catalogue_price, count(*) AS lines,
+       count(*) FILTER (WHERE l.price_per_piece < p.price) AS lines_below,
+       count(*) FILTER (WHERE l.price_per_piece > p.price) AS lines_above,
+       CAST(sum(l.amount * l.price_per_piece) AS DECIMAL(20,4)) AS line_revenue,
+       CAST(sum(l.amount * p.price) AS DECIMAL(20,4)) AS catalogue_revenue,
+       CAST(sum(l.amount * l.price_per_piece) - sum(l.amount * p.price) AS DECIMAL(20,4)) AS difference
+FROM sale_products l JOIN product p ON p.product_id = l.product_id
+GROUP BY p.product_id, p.price"""
+
+MONTHLY_NEW_VS_RETURNING_SQL = f"""WITH {STORE_CTES_SQL} {_SALE_REVENUE},
+orders AS (
+  SELECT s.customer_id, year(s.ordered_at) * 12 + month(s.ordered_at) AS m,
+         CAST(year(s.ordered_at) AS INTEGER) AS year, CAST(month(s.ordered_at) AS INTEGER) AS month,
+         r.revenue
+  FROM sale s JOIN sale_revenue r ON r.sale_id = s.sale_id WHERE s.ordered_at IS NOT NULL),
+firsts AS (SELECT customer_id, min(m) AS first_m FROM orders GROUP BY customer_id)
+SELECT year, month,
+       count(DISTINCT o.customer_id) FILTER (WHERE m = first_m) AS new_customers,
+       count(DISTINCT o.customer_id) FILTER (WHERE m <> first_m) AS returning_customers,
+       CAST(coalesce(sum(revenue) FILTER (WHERE m = first_m), 0) AS DECIMAL(20,4)) AS new_revenue,
+       CAST(coalesce(sum(revenue) FILTER (WHERE m <> first_m), 0) AS DECIMAL(20,4)) AS returning_revenue
+FROM orders o JOIN firsts f ON f.customer_id = o.customer_id GROUP BY year, month"""
+
+DENSE_ORDER_LINE_KEYS_SQL = f"""WITH {STORE_CTES_SQL}
+SELECT row_number() OVER (ORDER BY sale_id, product_id) AS line_key, sale_id, product_id
+FROM sale_products"""
+
+ORDERS_MISSING_FROM_FACT_SQL = f"""WITH {FULL_WAREHOUSE_CTES_SQL} {_SALE_REVENUE}
+SELECT s.sale_id, s.ordered_at,
+       CASE WHEN s.ordered_at IS NULL THEN 'no_date' ELSE 'outside_calendar' END AS reason,
+       r.line_count, CAST(r.revenue AS DECIMAL(20,4)) AS revenue
+FROM sale s JOIN sale_revenue r ON r.sale_id = s.sale_id
+WHERE s.sale_id NOT IN (SELECT sale_id FROM fact_sales)"""
+
+SALES_BY_COUNTRY_MONTH_SQL = f"""WITH {FULL_WAREHOUSE_CTES_SQL}
+SELECT c.country, t.year, t.month, count(DISTINCT f.sale_id) AS total_orders,
+       count(DISTINCT c.customer_id) AS buyers,
+       CAST(sum(f.total_amount) AS DECIMAL(20,4)) AS total_revenue,
+       CAST(coalesce(sum(f.total_amount) FILTER (WHERE f.is_paid), 0) AS DECIMAL(20,4)) AS paid_revenue
+FROM fact_sales f JOIN dim_customer c ON c.customer_key = f.customer_key
+JOIN dim_time t ON t.date_key = f.date_key GROUP BY 1, 2, 3"""
+
+DAILY_REVENUE_ROLLING_7D_SQL = f"""WITH {FULL_WAREHOUSE_CTES_SQL}, per_day AS (
+  SELECT t.full_date, CAST(coalesce(sum(d.total_revenue), 0) AS DECIMAL(20,4)) AS revenue
+  FROM dim_time t LEFT JOIN fact_daily_sales d ON d.date_key = t.date_key GROUP BY t.full_date)
+SELECT full_date, revenue,
+       CAST(sum(revenue) OVER (ORDER BY full_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+            AS DECIMAL(20,4)) AS revenue_7d
+FROM per_day"""
+
+REVENUE_RECONCILIATION_SQL = f"""WITH {FULL_WAREHOUSE_CTES_SQL} {_SALE_REVENUE},
+months AS (
+  SELECT CAST(year(s.ordered_at) AS INTEGER) AS year, CAST(month(s.ordered_at) AS INTEGER) AS month,
+         sum(r.revenue) AS store_revenue, sum(r.items) AS store_items
+  FROM sale s JOIN sale_revenue r ON r.sale_id = s.sale_id GROUP BY 1, 2),
+bridge AS (
+  SELECT CAST(year(s.ordered_at) AS INTEGER) AS year, CAST(month(s.ordered_at) AS INTEGER) AS month,
+         sum(b.total_amount) AS revenue
+  FROM bridge_order_product b JOIN sale s ON s.sale_id = b.sale_id GROUP BY 1, 2),
+fact AS (SELECT t.year, t.month, sum(f.total_amount) AS revenue
+         FROM fact_sales f JOIN dim_time t ON t.date_key = f.date_key GROUP BY 1, 2),
+daily AS (SELECT t.year, t.month, sum(d.total_revenue) AS revenue
+          FROM fact_daily_sales d JOIN dim_time t ON t.date_key = d.date_key GROUP BY 1, 2)
+SELECT m.year, m.month, CAST(m.store_revenue AS DECIMAL(20,4)) AS store_revenue,
+       CAST(m.store_items AS BIGINT) AS store_items,
+       CAST(coalesce(b.revenue, 0) AS DECIMAL(20,4)) AS bridge_revenue,
+       CAST(coalesce(f.revenue, 0) AS DECIMAL(20,4)) AS fact_revenue,
+       CAST(coalesce(d.revenue, 0) AS DECIMAL(20,4)) AS daily_revenue
+FROM months m
+LEFT JOIN bridge b ON b.year IS NOT DISTINCT FROM m.year AND b.month IS NOT DISTINCT FROM m.month
+LEFT JOIN fact f ON f.year = m.year AND f.month = m.month
+LEFT JOIN daily d ON d.year = m.year AND d.month = m.month"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.status import STATUS_CODES
+from emporium.plans.store_load import STORE_CTES_SQL
 from emporium.operators.quality import (
     length_violations,
     null_counts,
@@ -140,3 +141,56 @@ def unknown_status_codes(sales: DataFrame, status_updates: DataFrame) -> DataFra
     return unknown(sales, "header", "shipping_status").unionByName(
         unknown(status_updates, "log", "status_change")
     )
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views under their
+# names), written independently of the DataFrame code above.
+def _unique_sql(table: str, key: tuple[str, ...]) -> str:
+    present = " AND ".join(f"{c} IS NOT NULL" for c in key)
+    value = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in key)
+    return (f"SELECT '{table}' AS table_name, '{','.join(key)}' AS key_columns, {value} AS key_value, "
+            f"count(*) AS occurrences FROM {table} WHERE {present} GROUP BY {', '.join(key)} "
+            f"HAVING count(*) > 1")
+
+
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL ".join(_unique_sql(t, k) for t, k in RAW_KEYS)
+
+CHECK_NOT_NULL_COLUMNS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {t}"
+    for t, cols in RAW_NOT_NULL for c in cols
+)
+
+CHECK_VARCHAR_LENGTHS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({n} AS INTEGER) AS max_length, "
+    f"count(*) FILTER (WHERE length(rtrim({c}, ' ')) > {n}) AS violations FROM {t}"
+    for t, limits in RAW_LENGTH_LIMITS for c, n in limits.items()
+)
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table, "
+    f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} "
+    f"WHERE {pcol} IS NOT NULL)) AS violations FROM {child}"
+    for child, col, parent, pcol in RAW_REFERENCES
+)
+
+
+def _email_sql() -> str:
+    return f"""WITH {STORE_CTES_SQL}
+SELECT lower(trim(email, ' ')) AS normalized_email, count(*) AS customer_count,
+       list_sort(list(customer_id)) AS customer_ids
+FROM customer GROUP BY 1 HAVING count(*) >= 2"""
+
+
+def _unknown_sql() -> str:
+    codes = "('Not sent', 'Processing', 'Shipped', 'Delivered', 'Cancelled')"
+    return f"""WITH {STORE_CTES_SQL}
+SELECT 'header' AS source, shipping_status AS status_text, count(*) AS row_count,
+       count(DISTINCT sale_id) AS order_count
+FROM sale WHERE shipping_status NOT IN {codes} GROUP BY shipping_status
+UNION ALL
+SELECT 'log', status_change, count(*), count(DISTINCT sale_id)
+FROM status_update WHERE status_change NOT IN {codes} GROUP BY status_change"""
+
+
+EMAIL_CASE_COLLISIONS_SQL = _email_sql()
+UNKNOWN_STATUS_CODES_SQL = _unknown_sql()
