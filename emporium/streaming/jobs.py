@@ -211,9 +211,11 @@ def fact_append_batch(store: Tables, warehouse: Tables, as_of: str) -> Callable[
                 "product_id", store["product"], "product_id"),
             "sale_id", store["sale"], "sale_id",
         )
+        keyed_lines = wh.keyed_order_lines(lines, store["sale"], warehouse["dim_product"],
+                                           warehouse["dim_customer"])
         candidates = wh.fact_sales_candidates(
-            lines, store["sale"], store["status_update"], warehouse["dim_product"],
-            warehouse["dim_customer"], warehouse["dim_time"], warehouse["dim_status"], as_of,
+            keyed_lines, store["sale"], store["status_update"], warehouse["dim_time"],
+            warehouse["dim_status"], as_of,
         )
         current = _table_or(batch.result, "fact_sales", wh.empty_table(spark, "fact_sales"))
         fresh = candidates.join(current.select("sale_id", "product_key"),
