@@ -163,17 +163,21 @@ def train_on(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_T
     return train(texts, rows.column("toxic").to_numpy().astype(float))
 
 
-def score_documents(documents: DataFrame, model: NoisyOr, blame_from: float = 0.5) -> DataFrame:
+def score_documents(
+    documents: DataFrame, model: NoisyOr, blame_from: float = 0.5, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """doc_id, `score` and the `sentences` scoring at least `blame_from`, in text order.
 
     A sentence's start and end count characters from 0, end exclusive.
+    `carried` columns of the documents come along, after doc_id.
     """
+    names = ["doc_id", *carried]
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = sent.value
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(len(names))):
                 s = _sentences(block)
                 p = fitted.sentence_scores(s)
                 clean = _clean(p, s.text, block.n_texts)
@@ -191,12 +195,12 @@ def score_documents(documents: DataFrame, model: NoisyOr, blame_from: float = 0.
                 bounds = np.searchsorted(s.text[bad], np.arange(block.n_texts + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(block.first, block.n_texts),
+                        *(batch.column(i).slice(block.first, block.n_texts) for i in range(len(names))),
                         pa.array(np.clip(1 - clean, 0, 1)),
                         pa.ListArray.from_arrays(pa.array(bounds), spans),
                     ],
-                    ["doc_id", "score", "sentences"],
+                    [*names, "score", "sentences"],
                 )
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, {SCHEMA}")
+    fields = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in names)
+    return documents.select(*names, F.col("text").alias("scored_text")).mapInArrow(score, f"{fields}, {SCHEMA}")
