@@ -36,7 +36,7 @@ from emporium.llm.storage import settled
 from emporium.llm.text_blocks import TextBlock, text_blocks
 
 PREFIX, LENGTH = 25, 50
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 16 << 20
 SAMPLE_DOCUMENTS = 2_000
 _LAST_ID = (1 << 63) - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -117,18 +117,22 @@ def _unpacked(table: pa.Table, kind: np.dtype) -> np.ndarray:
 
 
 def _by_text(rows: np.ndarray, repeated: np.ndarray, unsure: np.ndarray) -> pa.Table:
-    """One row per text: its repeated and its unsure runs as pairs of 32-bit numbers (first window, number)."""
+    """One row per text with its repeated and its unsure runs, as 32-bit numbers.
+
+    A repeated run is its first window and their number; an unsure one adds
+    part of its prefix's hash, by which equal windows find each other.
+    """
     rows, repeated = rows[repeated | unsure], repeated[repeated | unsure]
     order = np.lexsort((rows["text"], rows["doc"]))
     rows, repeated = rows[order], repeated[order]
     new = np.ones(len(rows), bool)
     new[1:] = (rows["doc"][1:] != rows["doc"][:-1]) | (rows["text"][1:] != rows["text"][:-1])
     at = np.flatnonzero(new)
-    pairs = np.stack([rows["first"], rows["n"]], axis=1).astype(np.int32)
+    numbers = np.stack([rows["first"], rows["n"], rows["prefix"] >> np.uint64(33)], axis=1).astype(np.int32)
     sure, open_ = [], []
     for a, b in zip(at, np.append(at[1:], len(rows)), strict=True):
-        sure.append(pairs[a:b][repeated[a:b]].tobytes())
-        open_.append(pairs[a:b][~repeated[a:b]].tobytes())
+        sure.append(numbers[a:b, :2][repeated[a:b]].tobytes())
+        open_.append(numbers[a:b][~repeated[a:b]].tobytes())
     return pa.table({
         "doc_id": pa.array(rows["doc"][at]), "text_key": pa.array(rows["text"][at]),
         "repeated": pa.array(sure, pa.binary()), "unsure": pa.array(open_, pa.binary()),
@@ -214,22 +218,22 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
                 yield _packed(np.concatenate(ranges), np.concatenate(found))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_ranges = np.uint64(len(splitters) + 1)
+        n_ranges = np.int32(len(splitters) + 1)
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
-            found = [np.zeros(0, _WINDOW)]
+            ranges, found = [np.zeros(0, np.int32)], [np.zeros(0, _WINDOW)]
             for block in text_blocks(batch.column("text"), 1 << 18):
                 window = _window_hashes(block.data)[1]
                 for i in range(block.n_texts):
                     row = block.first + i
-                    pairs = np.frombuffer(b"".join(batch.column("unsure")[row].as_py()), np.int32).reshape(-1, 2)
-                    places = _spread(pairs)
+                    runs = np.frombuffer(b"".join(batch.column("unsure")[row].as_py()), np.int32).reshape(-1, 3)
+                    places = _spread(runs)
                     rows = np.empty(len(places), _WINDOW)
                     rows["window"], rows["first"] = window[places + block.bounds[i]], places
                     rows["doc"], rows["text"] = ids[row], keys[row]
                     found.append(rows)
-            rows = np.concatenate(found)
-            yield _packed((rows["window"] % n_ranges).astype(np.int32), rows)
+                    ranges.append(np.repeat(runs[:, 2] % n_ranges, runs[:, 1]))
+            yield _packed(np.concatenate(ranges), np.concatenate(found))
 
     runs = settled(
         texts.mapInArrow(choose, _packed_schema(_RUN)).groupBy("range").applyInArrow(_compare_runs, _TEXT_RUNS)
@@ -252,10 +256,10 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
     )
 
 
-def _spread(pairs: np.ndarray) -> np.ndarray:
-    """Every window of runs given as (first window, number)."""
-    n = pairs[:, 1].astype(np.int64)
-    return np.repeat(pairs[:, 0] - np.cumsum(n) + n, n) + np.arange(n.sum())
+def _spread(runs: np.ndarray) -> np.ndarray:
+    """Every window of runs given as (first window, number, ...)."""
+    n = runs[:, 1].astype(np.int64)
+    return np.repeat(runs[:, 0] - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
