@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.text_blocks import RangeHasher, TextBlock, per_text, scrambled, text_blocks, word_ranges
+from emporium.llm.text_blocks import RangeHasher, TextBlock, merged, per_text, scrambled, text_blocks, word_ranges
 
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks",
@@ -86,7 +86,7 @@ def _measure(block: TextBlock) -> dict[str, np.ndarray]:
     count["n_repeat_words"] = per_text(in_window, words)
 
     breaks = np.flatnonzero(data == 10)
-    line_start = np.union1d(bounds[:-1], breaks + 1)
+    line_start = merged(len(data), bounds[:-1], breaks + 1)
     line_start = line_start[line_start < len(data)]
     line_end = np.append(line_start[1:], len(data))
     line_end = np.where(data[line_end - 1] == 10, line_end - 1, line_end)

@@ -24,17 +24,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emporium.llm.text_blocks import text_blocks, word_ranges
+from emporium.llm.text_blocks import TextBlock, merged, text_blocks, word_ranges
 
 LENGTH = 2048
 PIECES_PER_TASK = 50_000
 _SEPARATOR = "|"
 
 
+_LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 for b in range(256)])
+_MARK = np.array([33 <= b <= 126 and not chr(b).isalnum() for b in range(256)])
+_ONE_SPACE = np.array([32 if 9 <= b <= 13 else b for b in range(256)], np.uint8)
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in _ONE_SPACE.tolist()], np.uint8)
+
+
+def _words(block: TextBlock) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The parts of all texts that are encoded on their own, and each text's bounds among them.
+
+    A part ends before the next word, or where a letter is followed by a
+    punctuation mark; case and the kind of white space don't matter.  A block
+    with the beginning of a special token keeps its words whole and as they are.
+    """
+    start, _, words = word_ranges(block)
+    if b"<|" in block.data.tobytes():
+        data = block.data
+    else:
+        data = _LOWER[block.data]
+        marks = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+        start = merged(len(data), start, marks)
+        words = np.searchsorted(start, block.bounds)
+    offsets = pa.array(np.append(start, len(data)), pa.int64()).buffers()[1]
+    return pa.LargeStringArray.from_buffers(len(start), offsets, pa.py_buffer(data)), words
+
+
 class WordTokens:
-    """Token ids per white-space separated word, as little-endian 32-bit numbers.
+    """Token ids per word, as little-endian 32-bit numbers.
 
-    For tokenizers that drop white space, a text's ids are those of its words.
+    For tokenizers that drop white space and case and never join letters with
+    punctuation, a text's ids are those of its words.
     Most words of a corpus are repeats, so their ids are kept, up to twice
     `generation` words: when the younger half is full, the older one goes.
     """
@@ -82,7 +108,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH
 
     Returns doc_id, `piece` (from 0), `start` (the document's tokens before
     it), `length` and `ids` (little-endian unsigned 32-bit numbers).  The file
-    is one of the `tokenizers` library, of a tokenizer that drops white space;
+    is one of the `tokenizers` library, of a tokenizer as `WordTokens` needs it;
     every executor must find it under that path.
     """
 
@@ -91,13 +117,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for block in text_blocks(batch.column(1), 4 << 20):
-                start, _, words = word_ranges(block)
-                # a word reaches to the next one: the white space between them has no tokens
-                offsets = pa.array(np.append(start, len(block.data)), pa.int64()).buffers()[1]
-                texts = pa.LargeStringArray.from_buffers(len(start), offsets, pa.py_buffer(block.data))
+                texts, words = _words(block)
                 coded = texts.dictionary_encode()
                 ids = tokens.of(coded.dictionary.to_pylist())
-                numbers = coded.indices.to_pylist()
+                numbers = coded.indices.to_numpy().tolist()
                 row, starts, pieces = [], [], []
                 for text, (a, b) in enumerate(zip(words[:-1], words[1:], strict=True)):
                     whole = b"".join(map(ids.__getitem__, numbers[a:b])) + end

@@ -107,6 +107,14 @@ class RangeHasher:
         return scrambled((self._sums[end] - self._sums[start]) * _POWERS.down[start])
 
 
+def merged(size: int, *places: np.ndarray) -> np.ndarray:
+    """All of the places, each from 0 to `size`, once and in order."""
+    marked = np.zeros(size + 1, bool)
+    for each in places:
+        marked[each] = True
+    return np.flatnonzero(marked)
+
+
 def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of `values` between consecutive bounds (0 where they coincide)."""
     sums = np.zeros(len(values) + 1, np.int64)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.text_blocks import RangeHasher, TextBlock, text_blocks, word_ranges
+from emporium.llm.text_blocks import RangeHasher, TextBlock, merged, text_blocks, word_ranges
 
 MAX_TRAINING_DOCUMENTS = 12_000
 WEIGHT_BITS = 18
@@ -60,7 +60,7 @@ def _sentences(block: TextBlock) -> _Sentences:
         hashes.append(hasher.of(start, np.minimum(start + length, end)) + np.uint64(length))
     features = (np.stack(hashes, axis=1) >> np.uint64(64 - WEIGHT_BITS)).astype(np.int32)
 
-    breaks = np.union1d(np.flatnonzero(_SENTENCE_END[block.data]) + 1, block.bounds)
+    breaks = merged(len(block.data), np.flatnonzero(_SENTENCE_END[block.data]) + 1, block.bounds)
     sentence = np.searchsorted(breaks, start, "right") - 1
     present, of_word = np.unique(sentence, return_inverse=True)
     text = np.repeat(np.arange(block.n_texts), np.diff(words))
