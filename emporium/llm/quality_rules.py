@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.storage import bounded_sample
 from emporium.llm.text_blocks import RangeHasher, TextBlock, merged, per_text, scrambled, text_blocks, word_ranges
 
 COUNTS = (
@@ -212,15 +213,11 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def labelled_sample(features: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """At most `max_labelled` labelled rows, chosen by a hash of the id; `labels` has (doc_id, good)."""
+    """`FEATURES` of at most `max_labelled` labelled documents, and which are poor; `labels` has (doc_id, good)."""
     good = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(F.min("good").alias("good"))
-    rows = (
-        features.join(good, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), *FEATURES)
-        .limit(max_labelled)
-        .select("good", *FEATURES)
-        .toPandas()
-    )
+    chosen = bounded_sample(good, "doc_id", max_labelled)
+    rows = features.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", *FEATURES).toPandas()
+    rows = rows.sort_values(["doc_id", *FEATURES])
     return {name: rows[name].to_numpy(float) for name in FEATURES}, rows["good"].to_numpy(float) == 0
 
 

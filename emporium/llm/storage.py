@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.session import checkpoint_root
 
@@ -33,3 +34,16 @@ def settled(df: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     with shuffle_files_dropped(spark):
         return df.select("*").checkpoint()
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """The rows whose keys hash lowest, at most `most` of them; reruns agree.
+
+    Rows that can't be among them are dropped before sorting, so tasks send
+    the driver little more than the sample, however many there are.
+    """
+    slots = 1 << 30
+    slot = F.pmod(F.xxhash64(key), F.lit(slots))
+    share = 1.5 * most / max(rows.count(), 1)
+    near = rows.where(slot < int(share * slots)) if share < 1 else rows
+    return near.orderBy(slot, key).limit(most)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.storage import bounded_sample
 from emporium.llm.text_blocks import RangeHasher, TextBlock, merged, text_blocks, word_ranges
 
 MAX_TRAINING_DOCUMENTS = 12_000
@@ -145,13 +146,8 @@ def train_on(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_T
     The sample is the documents whose ids hash lowest, so a rerun learns the
     same model.  Only its texts, of bounded number, reach the driver.
     """
-    chosen = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
-    )
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = bounded_sample(labels, "doc_id", max_documents)
     rows = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

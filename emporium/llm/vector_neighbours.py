@@ -8,8 +8,9 @@ half-way between both pivots is within r; the vector is copied to just those
 cells.  So every cell can be joined alone and no pair is missed.
 
 Equal vectors are joined as one, with their number.  A large cell is cut into
-tiles of bounded size that are compared pairwise, and a tile reports a link
-count and a component per vector, never its pairs.
+tiles of bounded size, each some vectors at home against some of all vectors
+there, and a tile reports a link count and a component per vector, never its
+pairs.
 
 Nulls and odd input: a vector that is null, empty or zero, or holds a null or
 non-finite component, links with nothing, nor does one without a label;
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from emporium.llm.components import connected_components
 from emporium.llm.storage import settled
 
-PIVOTS = 16
-TILE = 2048
+PIVOTS = 8
+HOME_TILE, TILE = 1024, 8192
 _CELL = "label_key string, width int, cell int, vector_id bigint, copies bigint, vector binary, home boolean"
 
 
@@ -86,10 +87,10 @@ def _placed(distinct: DataFrame, radius: float, pivots: int) -> DataFrame:
                 x = _matrix(part.column("vector"))
                 p = np.frombuffer(b"".join(chosen.get(int(width)) or [x[0].tobytes()]), np.float64).reshape(-1, x.shape[1])
                 p = p if int(width) in chosen else np.zeros((1, x.shape[1]))
-                to_pivot = np.sqrt(np.maximum(((x[:, None] - p[None]) ** 2).sum(axis=2), 0))
+                to_pivot = np.sqrt(np.maximum(1 + (p**2).sum(axis=1) - 2 * x @ p.T, 0))
                 home = to_pivot.argmin(axis=1)
                 nearest = to_pivot[np.arange(len(x)), home][:, None]
-                between = np.sqrt(((p[home][:, None] - p[None]) ** 2).sum(axis=2))
+                between = np.sqrt(((p[:, None] - p[None]) ** 2).sum(axis=2))[home]
                 near = to_pivot - nearest <= 2 * radius + 1e-9
                 near &= to_pivot**2 - nearest**2 <= 2 * between * (radius + 1e-9) + 1e-9
                 row, cell = np.nonzero(near)
@@ -110,36 +111,66 @@ def _placed(distinct: DataFrame, radius: float, pivots: int) -> DataFrame:
     return distinct.select("label_key", "vector_id", "copies", "vector").mapInArrow(place, _CELL)
 
 
-def _lowest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id in the component of each row of a symmetric link matrix."""
-    low = ids
-    while True:
-        after = np.minimum(low, np.where(linked, low[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (after == low).all():
-            return low
-        low = after
-
-
 def _join_tile(min_cosine: float):
     def join(table: pa.Table) -> pa.Table:
-        ids, copies = table["vector_id"].to_numpy(), table["copies"].to_numpy()
-        home, block = table["home"].to_numpy(zero_copy_only=False), table["block"].to_numpy()
-        x = _matrix(table["vector"])
-        linked = x @ x.T >= min_cosine
-        np.fill_diagonal(linked, False)
-        if table["one"][0].as_py() != table["other"][0].as_py():
-            linked_across = linked & (block[:, None] != block[None, :])
-        else:
-            linked_across = linked
-        links = np.where(home, linked_across @ copies, 0)
-        low = _lowest_reachable(linked, ids)
-        some = linked.any(axis=1)
-        return pa.table({"vector_id": ids[some], "links": links[some].astype(np.int64), "low": low[some]})
+        left = table.filter(table["as_home"])
+        right = table.filter(pc.invert(table["as_home"]))
+        nothing = pa.table({n: pa.array([], pa.int64()) for n in ("vector_id", "links", "low")})
+        if not left.num_rows or not right.num_rows:
+            return nothing
+        left_ids, right_ids = left["vector_id"].to_numpy(), right["vector_id"].to_numpy()
+        linked = _matrix(left["vector"]) @ _matrix(right["vector"]).T >= min_cosine
+        linked &= left_ids[:, None] != right_ids[None, :]
+        some, others = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        if not len(some):
+            return nothing
+        linked = linked[np.ix_(some, others)]
+        links = linked @ right["copies"].to_numpy()[others]
+        left_low, right_low, last = left_ids[some], right_ids[others], np.iinfo(np.int64).max
+        while True:  # the smallest id reachable within the tile
+            before = left_low
+            left_low = np.minimum(left_low, np.where(linked, right_low[None, :], last).min(axis=1))
+            right_low = np.minimum(right_low, np.where(linked, left_low[:, None], last).min(axis=0))
+            if (before == left_low).all():
+                break
+        return pa.table({
+            "vector_id": np.concatenate([left_ids[some], right_ids[others]]),
+            "links": np.concatenate([links, np.zeros(len(others), np.int64)]),
+            "low": np.concatenate([left_low, right_low]),
+        })
 
     return join
 
 
-def vector_links(vectors: DataFrame, min_cosine: float = 0.98, pivots: int = PIVOTS, tile: int = TILE) -> DataFrame:
+def _tiles(placed: DataFrame, home_tile: int, tile: int) -> DataFrame:
+    """Every vector at home against every vector of its cell, in tiles of about the given sizes."""
+    cell = ["label_key", "width", "cell"]
+    sizes = placed.groupBy(*cell).agg(
+        F.greatest(F.lit(1), F.ceil(F.count_if("home") / home_tile)).cast("int").alias("home_blocks"),
+        F.ceil(F.count("*") / tile).cast("int").alias("blocks"),
+    )
+    sized = placed.join(sizes, cell).withColumn("dealt", F.xxhash64("vector_id"))
+    own = "cast(pmod(dealt, {0}) AS int)"
+    at_home = sized.where("home").withColumns({
+        "as_home": F.lit(True),
+        "one": F.expr(own.format("home_blocks")),
+        "other": F.explode(F.expr("sequence(0, blocks - 1)")),
+    })
+    present = sized.withColumns({
+        "as_home": F.lit(False),
+        "one": F.explode(F.expr("sequence(0, home_blocks - 1)")),
+        "other": F.expr(own.format("blocks")),
+    })
+    return at_home.unionByName(present).select(*cell, "one", "other", "as_home", "vector_id", "copies", "vector")
+
+
+def vector_links(
+    vectors: DataFrame,
+    min_cosine: float = 0.98,
+    pivots: int = PIVOTS,
+    home_tile: int = HOME_TILE,
+    tile: int = TILE,
+) -> DataFrame:
     """vec_id, `n_links`, `component_id` and `kept` for every row of (vec_id, embedding, label).
 
     Vectors of equal label are linked if their cosine, in double precision, is
@@ -154,18 +185,10 @@ def vector_links(vectors: DataFrame, min_cosine: float = 0.98, pivots: int = PIV
         .agg(F.min("vec_id").alias("vector_id"), F.count("*").alias("copies"))
     )
     placed = _placed(distinct, float(np.sqrt(2 - 2 * min_cosine)), pivots)
-    cell = ["label_key", "width", "cell"]
-    blocks = placed.groupBy(*cell).agg(F.ceil(F.count("*") / (tile // 2)).cast("int").alias("blocks"))
-    tiles = (
-        placed.join(blocks, cell)
-        .withColumn("block", F.expr("cast(pmod(xxhash64(vector_id), blocks) AS int)"))
-        .withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumns({"one": F.least("block", "partner"), "other": F.greatest("block", "partner")})
-    )
     found = settled(
-        tiles.groupBy(*cell, "one", "other").applyInArrow(
-            _join_tile(min_cosine), "vector_id bigint, links bigint, low bigint"
-        )
+        _tiles(placed, home_tile, tile)
+        .groupBy("label_key", "width", "cell", "one", "other")
+        .applyInArrow(_join_tile(min_cosine), "vector_id bigint, links bigint, low bigint")
     )
     links = found.groupBy("vector_id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("vector_id", "low")).toDF("vector_id", "component")
