@@ -65,7 +65,7 @@ class WordTokens:
     `generation` words: when the younger half is full, the older one goes.
     """
 
-    def __init__(self, path: str, generation: int = 300_000) -> None:
+    def __init__(self, path: str, generation: int = 100_000) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._separator = self._encode([_SEPARATOR])[0]
         self._generation = generation
@@ -198,6 +198,7 @@ def pack_sequences(pieces: DataFrame, n_groups: int, capacity: int = LENGTH) ->
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())], names
             )
+            del batch, columns  # a batch may hold many tokens; let it go before the next one is read
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (
