@@ -10,15 +10,15 @@ themselves) always publish into a fresh folder.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import scd2
-from emporium.operators.quality import ConstraintViolation
+from emporium.operators.quality import ConstraintViolation, unique_violations
 from emporium.plans import analysis, approximate, operations, raw_checks, reports, store_load, warehouse as wh
 
+from emporium.schemas import STORE_SPECS
 from emporium.session import work_path
 from emporium.sources import fs
 from emporium.sources.raw import extract_path, read_extract, read_extracts
@@ -29,17 +29,12 @@ AS_OF = "2027-01-01"
 CALENDAR = wh.DEFAULT_CALENDAR
 
 
-def _fingerprint(data_dir: str, *extra: str) -> str:
-    """Identifies an input folder's contents (paths, sizes, modification times)."""
-    parts = [os.path.abspath(data_dir), *extra]
+def _fingerprint(spark: SparkSession, data_dir: str, *extra: str) -> str:
+    """Identifies an input folder's contents: every file's path, length and modification time."""
+    parts = [data_dir, *extra]
     for name in ("product_category", "product_subcategory", "catalog_product", "postal_address",
                  "shopper", "shopper_address", "shop_order", "order_line", "status_log"):
-        path = extract_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(f"{name}:remote")
+        parts += [name, *fs.file_stamps(spark, extract_path(data_dir, name))]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -49,7 +44,7 @@ def fresh_root(spark: SparkSession, kind: str) -> str:
 
 def published_store(spark: SparkSession, data_dir: str) -> TableSet:
     """The store loaded from `data_dir`, loading and publishing it on first use."""
-    store = TableSet(spark, work_path(spark, f"store-{_fingerprint(data_dir)}"))
+    store = TableSet(spark, work_path(spark, f"store-{_fingerprint(spark, data_dir)}"))
     if store.current_version() is None:
         store_load.load_store(spark, read_extracts(spark, data_dir), store)
     return store
@@ -60,7 +55,7 @@ def published_warehouse(
 ) -> TableSet:
     """The warehouse built from `data_dir`'s store on `as_of`, built on first use."""
     store = published_store(spark, data_dir)
-    key = _fingerprint(data_dir, as_of, *calendar)
+    key = _fingerprint(spark, data_dir, as_of, *calendar)
     warehouse = TableSet(spark, work_path(spark, f"warehouse-{key}"))
     if warehouse.current_version() is None:
         wh.run_etl(spark, store.tables(), warehouse, as_of, calendar)
@@ -81,16 +76,27 @@ def _lazy_store(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return store_load.store_tables(read_extracts(spark, data_dir))
 
 
+def _checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the store; fails if two of its rows share a declared key."""
+    table = _lazy_store(spark, data_dir)[name]
+    spec = STORE_SPECS[name]
+    for key in (spec.primary_key, *spec.unique):
+        repeated = unique_violations(table, name, key).count() if key else 0
+        if repeated:
+            raise ConstraintViolation(f"{name}: key ({','.join(key)}) has {repeated} repeated values")
+    return table
+
+
 def load_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lazy_store(spark, data_dir)["category"]
+    return _checked(spark, data_dir, "category")
 
 
 def load_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lazy_store(spark, data_dir)["subcategory"]
+    return _checked(spark, data_dir, "subcategory")
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lazy_store(spark, data_dir)["product"]
+    return _checked(spark, data_dir, "product")
 
 
 def load_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +104,7 @@ def load_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lazy_store(spark, data_dir)["customer"]
+    return _checked(spark, data_dir, "customer")
 
 
 def load_customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +116,7 @@ def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lazy_store(spark, data_dir)["sale_products"]
+    return _checked(spark, data_dir, "sale_products")
 
 
 def load_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:

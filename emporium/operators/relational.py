@@ -23,17 +23,14 @@ def keep_referenced(
     """Child rows whose reference exists in the parent; orphans vanish silently.
 
     With `keep_null`, rows whose reference is NULL are kept as well (an
-    optional reference).  The parent's key set is deduplicated first, so a
-    repeated parent key can never multiply child rows.
+    optional reference); they stay out of the join, where they would all meet
+    in one task.  A repeated parent key never multiplies child rows.
     """
     parent_keys = parent.select(F.col(parent_column).alias("_parent_key"))
+    known = child.join(parent_keys, child[column] == F.col("_parent_key"), "left_semi")
     if not keep_null:
-        return child.join(
-            parent_keys, child[column] == F.col("_parent_key"), "left_semi"
-        )
-    hits = parent_keys.distinct().withColumn("_found", F.lit(True))
-    joined = child.join(hits, child[column] == F.col("_parent_key"), "left")
-    return joined.where(F.col(column).isNull() | F.col("_found")).select(*child.columns)
+        return known
+    return known.unionByName(child.where(F.col(column).isNull()))
 
 
 def apply_defaults(df: DataFrame, defaults: Mapping[str, Column], order: Sequence[str]) -> DataFrame:

@@ -115,16 +115,21 @@ def customer_lifetime_summary(store: Tables) -> DataFrame:
 
 def line_price_vs_catalogue(store: Tables) -> DataFrame:
     """Per product: lines charged below and above the catalogue price and the revenue gap."""
-    lines = store["sale_products"].join(
-        store["product"].select("product_id", F.col("price").alias("catalogue_price")),
-        "product_id",
+    per_price = store["sale_products"].groupBy("product_id", "price_per_piece").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("pieces"),
+        F.sum(_line_value()).alias("charged"),
+    )
+    priced = per_price.join(
+        store["product"].select("product_id", F.col("price").alias("catalogue_price")), "product_id"
     )
-    grouped = lines.groupBy("product_id", "catalogue_price").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("price_per_piece") < F.col("catalogue_price")).alias("lines_below"),
-        F.count_if(F.col("price_per_piece") > F.col("catalogue_price")).alias("lines_above"),
-        F.sum(_line_value()).cast(MONEY).alias("line_revenue"),
-        F.sum(line_total(F.col("amount"), F.col("catalogue_price"))).cast(MONEY)
+    below, above = F.col("price_per_piece") < F.col("catalogue_price"), F.col("price_per_piece") > F.col("catalogue_price")
+    grouped = priced.groupBy("product_id", "catalogue_price").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(below, F.col("n")).otherwise(0)).alias("lines_below"),
+        F.sum(F.when(above, F.col("n")).otherwise(0)).alias("lines_above"),
+        F.sum("charged").cast(MONEY).alias("line_revenue"),
+        F.sum(line_total(F.col("pieces"), F.col("catalogue_price"))).cast(MONEY)
         .alias("catalogue_revenue"),
     )
     return grouped.withColumn(
@@ -141,7 +146,9 @@ def monthly_new_vs_returning(store: Tables) -> DataFrame:
     ).select(
         "customer_id", "revenue",
         F.year("ordered_at").alias("year"), F.month("ordered_at").alias("month"),
-    ).withColumn("_month", F.col("year") * 12 + F.col("month"))
+    ).groupBy("customer_id", "year", "month").agg(F.sum("revenue").alias("revenue")).withColumn(
+        "_month", F.col("year") * 12 + F.col("month")
+    )
     first = per_sale.groupBy("customer_id").agg(F.min("_month").alias("_first"))
     marked = per_sale.join(first, "customer_id").withColumn(
         "_new", F.col("_month") == F.col("_first")

@@ -10,6 +10,7 @@ checked against the stored parent rather than a recomputed plan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -245,10 +246,13 @@ def _constraint_counts(name: str, df: DataFrame) -> DataFrame:
 
 
 def constraint_findings(
-    tables: Mapping[str, DataFrame], verify_references: bool = False, limit: int = 5
+    tables: Mapping[str, DataFrame], verify_references: bool = False, details: str | None = None
 ) -> list[str]:
     """Human-readable store constraint violations of the given tables; empty when clean.
 
+    Every repeated key value is written to a table of its own below `details`,
+    if given, and the finding names that table and the number of values.
+
     Keys, unique columns, NOT NULL columns and text limits are measured in
     one aggregation per table, all in one Spark job; repeated key values are
     looked up only for keys that turn out not to be unique.  References hold
@@ -262,10 +266,14 @@ def constraint_findings(
         kind, _, detail = check.partition(":")
         if kind == "key_rows" and value != measured[(table, f"key_distinct:{detail}")]:
             repeated = unique_violations(tables[table], table, detail.split(","))
-            for row in repeated.limit(limit).collect():
-                findings.append(
-                    f"{table}: key ({row.key_columns}) = {row.key_value} occurs {row.occurrences} times"
-                )
+            finding = f"{table}: key ({detail})"
+            if details is None:
+                findings.append(f"{finding} has {repeated.count()} repeated values")
+            else:
+                path = f"{details}/{table}-{detail.replace(',', '-')}"
+                repeated.write.parquet(path)
+                count = repeated.sparkSession.read.parquet(path).count()
+                findings.append(f"{finding} has {count} repeated values, listed in {path}")
         elif kind == "nulls" and value:
             findings.append(f"{table}.{detail} has {value} NULLs")
         elif kind == "too_long" and value:
@@ -332,7 +340,7 @@ def load_store(
         written[name] = staging.read(name)
         if stop_after == name:
             raise PublishStopped(f"stopped after writing {name}")
-    findings = constraint_findings(written, verify_references)
+    findings = constraint_findings(written, verify_references, f"{store.root}/findings-{uuid.uuid4().hex}")
     if findings:
         raise ConstraintViolation("store not published: " + "; ".join(findings))
     manifest = staging.publish()

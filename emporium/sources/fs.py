@@ -30,6 +30,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """Name, length and modification time of every file at or below a path."""
+    fs, hpath = _resolve(spark, path)
+    if not fs.exists(hpath):
+        return []
+    files, stamps = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        stamps.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(stamps)
+
+
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file so that readers see all of it or none of it."""
     fs, final = _resolve(spark, path)
