@@ -155,7 +155,7 @@ def _compare_runs(table: pa.Table) -> pa.Table:
     new_run[1:] = new_prefix[1:] | (rows["run"][1:] != rows["run"][:-1])
     repeated = rows["doc"] > _smallest(rows, new_run)
     kinds = np.add.reduceat(new_run.astype(np.int64), np.flatnonzero(new_prefix))[np.cumsum(new_prefix) - 1]
-    return _by_text(rows, repeated, new_run & (kinds > 1))
+    return _by_text(rows, repeated, ~repeated & (kinds > 1))
 
 
 _WINDOW = np.dtype([("window", "u8"), ("doc", "i8"), ("text", "i8"), ("first", "i4")])

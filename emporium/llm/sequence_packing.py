@@ -57,7 +57,7 @@ def _words(block: TextBlock) -> tuple[pa.LargeStringArray, np.ndarray]:
 
 
 class WordTokens:
-    """Token ids per word, as little-endian 32-bit numbers.
+    """Token ids per word, as little-endian numbers.
 
     For tokenizers that drop white space and case and never join letters with
     punctuation, a text's ids are those of its words.
@@ -65,8 +65,11 @@ class WordTokens:
     `generation` words: when the younger half is full, the older one goes.
     """
 
-    def __init__(self, path: str, generation: int = 100_000) -> None:
+    def __init__(self, path: str, id_bytes: int = 4, generation: int = 100_000) -> None:
         self._tokenizer = Tokenizer.from_file(path)
+        if self._tokenizer.get_vocab_size() > 1 << 8 * id_bytes:
+            raise ValueError(f"token ids don't fit {id_bytes} bytes")
+        self._kind = f"<u{id_bytes}"
         self._separator = self._encode([_SEPARATOR])[0]
         self._generation = generation
         self._young: dict[str, bytes] = {}
@@ -74,7 +77,7 @@ class WordTokens:
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4") for e in encoded]
+        return [np.array(e.ids, self._kind) for e in encoded]
 
     def _learn(self, words: list[str]) -> None:
         """Encode unknown words, many to a call, kept apart by a token none of them has."""
@@ -98,23 +101,25 @@ class WordTokens:
 
 
 @cache
-def word_tokens(path: str) -> WordTokens:
+def word_tokens(path: str, id_bytes: int) -> WordTokens:
     """The worker's own `WordTokens`, shared by its tasks."""
-    return WordTokens(path)
+    return WordTokens(path, id_bytes)
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int = 0, id_bytes: int = 4
+) -> DataFrame:
     """Every document's tokens and its end token, in pieces of at most `length`.
 
     Returns doc_id, `piece` (from 0), `start` (the document's tokens before
-    it), `length` and `ids` (little-endian unsigned 32-bit numbers).  The file
+    it), `length` and `ids` (little-endian unsigned numbers of `id_bytes`).  The file
     is one of the `tokenizers` library, of a tokenizer as `WordTokens` needs it;
     every executor must find it under that path.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
+        tokens = word_tokens(tokenizer_file, id_bytes)
+        end = np.array([end_id], f"<u{id_bytes}").tobytes()
         for batch in batches:
             for block in text_blocks(batch.column(1), 4 << 20):
                 texts, words = _words(block)
@@ -124,17 +129,17 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH
                 row, starts, pieces = [], [], []
                 for text, (a, b) in enumerate(zip(words[:-1], words[1:], strict=True)):
                     whole = b"".join(map(ids.__getitem__, numbers[a:b])) + end
-                    for at in range(0, len(whole), 4 * length):
+                    for at in range(0, len(whole), id_bytes * length):
                         row.append(text)
-                        starts.append(at // 4)
-                        pieces.append(whole[at : at + 4 * length])
+                        starts.append(at // id_bytes)
+                        pieces.append(whole[at : at + id_bytes * length])
                 begin = np.array(starts, np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(block.first, block.n_texts).take(pa.array(row, pa.int64())),
                         pa.array((begin // length).astype(np.int32)),
                         pa.array(begin),
-                        pa.array(np.array([len(p) // 4 for p in pieces], np.int64)),
+                        pa.array(np.array([len(p) // id_bytes for p in pieces], np.int64)),
                         pa.array(pieces, pa.binary()),
                     ],
                     ["doc_id", "piece", "start", "length", "ids"],
