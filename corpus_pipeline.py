@@ -59,8 +59,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every piece and its place in a training sequence."""
-    pieces = sequence_packing.token_pieces(docs, tokenizer_file())
+    """Token ids of every piece, as 16-bit numbers, and its place in a training sequence."""
+    pieces = sequence_packing.token_pieces(docs, tokenizer_file(), id_bytes=2)
     return sequence_packing.pack_sequences(pieces, sequence_packing.packing_groups(docs))
 
 
