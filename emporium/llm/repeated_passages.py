@@ -38,6 +38,7 @@ from emporium.llm.text_blocks import TextBlock, text_blocks
 PREFIX, LENGTH = 25, 50
 RANGE_BYTES = 16 << 20
 SAMPLE_DOCUMENTS = 2_000
+ROWS_AT_ONCE = 400_000
 _LAST_ID = (1 << 63) - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _RUN = np.dtype([("prefix", "u8"), ("run", "u8"), ("doc", "i8"), ("text", "i8"), ("first", "i4"), ("n", "i4")])
@@ -108,6 +109,20 @@ def _packed(ranges: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), *fields], ["range", *rows.dtype.names])
 
 
+def _packed_batches(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Pack (ranges, rows) as soon as enough rows have come together, so that memory stays bounded."""
+    ranges, found, n = [], [], 0
+    for some_ranges, rows in parts:
+        ranges.append(some_ranges)
+        found.append(rows)
+        n += len(rows)
+        if n >= ROWS_AT_ONCE:
+            yield _packed(np.concatenate(ranges), np.concatenate(found))
+            ranges, found, n = [], [], 0
+    if n:
+        yield _packed(np.concatenate(ranges), np.concatenate(found))
+
+
 def _unpacked(table: pa.Table, kind: np.dtype) -> np.ndarray:
     columns = {name: np.frombuffer(b"".join(table[name].to_pylist()), kind[name]) for name in kind.names}
     rows = np.empty(len(next(iter(columns.values()))), kind)
@@ -202,26 +217,21 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
     ).withColumn("text_key", F.xxhash64("text"))
     splitters = _splitters(texts, range_bytes)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
-            ranges, found = [], []
             for block in text_blocks(batch.column("text"), 1 << 18):
                 text, suffix, first, n, prefix, run = _runs(block)
                 rows = np.empty(len(text), _RUN)
                 rows["prefix"], rows["run"], rows["n"] = prefix, run, n
                 rows["first"] = first - block.bounds[text]
                 rows["doc"], rows["text"] = ids[block.first + text], keys[block.first + text]
-                ranges.append(_range_of(_leading(block.data, suffix), prefix, splitters))
-                found.append(rows)
-            if found:
-                yield _packed(np.concatenate(ranges), np.concatenate(found))
+                yield _range_of(_leading(block.data, suffix), prefix, splitters), rows
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         n_ranges = np.int32(len(splitters) + 1)
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
-            ranges, found = [np.zeros(0, np.int32)], [np.zeros(0, _WINDOW)]
             for block in text_blocks(batch.column("text"), 1 << 18):
                 window = _window_hashes(block.data)[1]
                 for i in range(block.n_texts):
@@ -231,19 +241,17 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
                     rows = np.empty(len(places), _WINDOW)
                     rows["window"], rows["first"] = window[places + block.bounds[i]], places
                     rows["doc"], rows["text"] = ids[row], keys[row]
-                    found.append(rows)
-                    ranges.append(np.repeat(runs[:, 2] % n_ranges, runs[:, 1]))
-            yield _packed(np.concatenate(ranges), np.concatenate(found))
+                    yield np.repeat(runs[:, 2] % n_ranges, runs[:, 1]), rows
 
     runs = settled(
-        texts.mapInArrow(choose, _packed_schema(_RUN)).groupBy("range").applyInArrow(_compare_runs, _TEXT_RUNS)
+        texts.mapInArrow(lambda batches: _packed_batches(chosen(batches)), _packed_schema(_RUN)).groupBy("range").applyInArrow(_compare_runs, _TEXT_RUNS)
     )
     unsure = (
         runs.where(F.octet_length("unsure") > 0).groupBy("doc_id", "text_key").agg(F.collect_list("unsure").alias("unsure"))
     )
     more = settled(
         texts.join(unsure, ["doc_id", "text_key"])
-        .mapInArrow(windows, _packed_schema(_WINDOW))
+        .mapInArrow(lambda batches: _packed_batches(windows(batches)), _packed_schema(_WINDOW))
         .groupBy("range")
         .applyInArrow(_compare_windows, _TEXT_RUNS)
     )
