@@ -26,16 +26,21 @@ def _sort_column(spec: str | Column) -> Column:
     return F.col(spec).asc_nulls_first() if isinstance(spec, str) else spec
 
 
-def assign_dense_keys(
-    df: DataFrame, order_by: Sequence[str | Column], key: str, start: int = 0
-) -> DataFrame:
-    """Add `key` = start + 1-based position of each row in `order_by` order.
+def sort_for_keys(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """`df` in key order with its partitions fixed by a checkpoint, ready to be numbered.
 
-    `order_by` must identify rows uniquely for the keys to be repeatable.
-    The key becomes the first column.
+    Several subsets of one sorted copy can be numbered, each with its own keys.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*[_sort_column(c) for c in order_by]).checkpoint(eager=True)
+    return df.orderBy(*[_sort_column(c) for c in order_by]).checkpoint(eager=True)
+
+
+def number_sorted(ordered: DataFrame, key: str, start: int = 0) -> DataFrame:
+    """Add `key` = start + 1-based position of each row of a copy made by `sort_for_keys`.
+
+    `ordered` may be that copy with rows filtered out; the rest is numbered densely.
+    The key becomes the first column.
+    """
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -53,11 +58,21 @@ def assign_dense_keys(
         ).alias("_offset"),
     )
     position = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT)
-    keyed = tagged.join(F.broadcast(offsets), "_part").select(
+    return tagged.join(F.broadcast(offsets), "_part").select(
         (F.lit(start).cast("long") + F.col("_offset") + position + F.lit(1)).alias(key),
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in ordered.columns],
     )
-    return keyed
+
+
+def assign_dense_keys(
+    df: DataFrame, order_by: Sequence[str | Column], key: str, start: int = 0
+) -> DataFrame:
+    """Add `key` = start + 1-based position of each row in `order_by` order.
+
+    `order_by` must identify rows uniquely for the keys to be repeatable.
+    The key becomes the first column.
+    """
+    return number_sorted(sort_for_keys(df, order_by), key, start)
 
 
 def number_bounded(

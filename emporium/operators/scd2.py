@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.operators.keys import assign_dense_keys
+from emporium.operators.keys import assign_dense_keys, number_sorted, sort_for_keys
 
 TRACKED = ("full_name", "email", "phone", "city", "state", "country")
 OPEN_END = "9999-12-31"
@@ -57,53 +57,53 @@ def attributes_differ(left: str, right: str) -> Column:
     return differ
 
 
-def merge_versions(
-    dimension: DataFrame, source: DataFrame, as_of: str, start_key: int
-) -> DataFrame:
-    """The dimension after applying one batch of source customers on `as_of`.
-
-    `source` has customer_id and the tracked attributes, one row per customer.
-    New customers get a first version from as_of; changed ones have their
-    current version closed at as_of and a new one opened.  New versions are
-    keyed after `start_key` in customer_id order.  Returns every version.
-    """
+def opened_versions(dimension: DataFrame, source: DataFrame) -> DataFrame:
+    """Source customers that need a new version, in key order: new customers, and those
+    whose tracked attributes differ from their current version (`replaces` is true)."""
     current = dimension.where(F.col("is_current")).select(
         "customer_id", *[F.col(c).alias(f"cur_{c}") for c in TRACKED], F.lit(True).alias("_has")
     )
     compared = source.join(current, "customer_id", "left")
-    is_new = F.col("_has").isNull()
-    changed = ~is_new & attributes_differ("", "cur_")
-    opened = compared.where(is_new | changed)
-    closing = opened.where(~F.col("_has").isNull()).select("customer_id", F.lit(True).alias("_close"))
-    new_versions = assign_dense_keys(
-        opened.select(
-            "customer_id", *TRACKED,
-            F.lit(as_of).cast("date").alias("start_date"),
-            F.lit(OPEN_END).cast("date").alias("end_date"),
-            F.lit(True).alias("is_current"),
-        ),
-        ["customer_id"], "customer_key", start_key,
+    known = F.col("_has").isNotNull()
+    opened = compared.where(~known | attributes_differ("", "cur_"))
+    return sort_for_keys(
+        opened.select("customer_id", *TRACKED, known.alias("replaces")), ["customer_id"]
+    )
+
+
+def apply_versions(
+    dimension: DataFrame, opened: DataFrame, as_of: str, start_key: int
+) -> DataFrame:
+    """The dimension with the versions of `opened_versions` opened on `as_of` and those
+    they replace closed."""
+    day = F.lit(as_of).cast("date")
+    new_versions = number_sorted(opened, "customer_key", start_key).select(
+        "customer_key", "customer_id", *TRACKED,
+        day.alias("start_date"),
+        F.lit(OPEN_END).cast("date").alias("end_date"),
+        F.lit(True).alias("is_current"),
     )
+    closing = opened.where("replaces").select("customer_id", F.lit(True).alias("_close"))
     closes = F.col("_close").isNotNull() & F.col("is_current")
     kept = dimension.join(closing, "customer_id", "left").select(
         "customer_key", "customer_id", *TRACKED, "start_date",
-        F.when(closes, F.lit(as_of).cast("date")).otherwise(F.col("end_date")).alias("end_date"),
+        F.when(closes, day).otherwise(F.col("end_date")).alias("end_date"),
         F.when(closes, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
-    return kept.select(*DIMENSION_COLUMNS).unionByName(new_versions.select(*DIMENSION_COLUMNS))
+    return kept.unionByName(new_versions)
 
 
-def merge_counts(dimension: DataFrame, source: DataFrame) -> DataFrame:
-    """(added, updated) that `merge_versions` would make for this batch."""
-    current = dimension.where(F.col("is_current")).select(
-        "customer_id", *[F.col(c).alias(f"cur_{c}") for c in TRACKED], F.lit(True).alias("_has")
-    )
-    compared = source.join(current, "customer_id", "left")
-    is_new = F.col("_has").isNull()
-    return compared.agg(
-        F.count_if(is_new).alias("added"),
-        F.count_if(~is_new & attributes_differ("", "cur_")).alias("updated"),
-    )
+def merge_versions(
+    dimension: DataFrame, source: DataFrame, as_of: str, start_key: int
+) -> DataFrame:
+    """The dimension after applying one batch of source customers on `as_of`.
+
+    `source` has customer_id and the tracked attributes, one row per customer.
+    New customers get a first version from as_of; changed ones have their
+    current version closed at as_of and a new one opened.  New versions are
+    keyed after `start_key` in customer_id order.  Returns every version.
+    """
+    return apply_versions(dimension, opened_versions(dimension, source), as_of, start_key)
 
 
 def snapshot_attributes(snapshots: DataFrame) -> DataFrame:

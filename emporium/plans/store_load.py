@@ -27,7 +27,7 @@ from emporium.operators.quality import (
     unique_violations,
 )
 from emporium.operators.relational import apply_defaults, insert_new, keep_referenced
-from emporium.schemas import STORE_SPECS, STORE_TABLES
+from emporium.schemas import STORE_SPECS, STORE_TABLES, TableSpec
 from emporium.sources.tables import PublishStopped, TableSet
 
 
@@ -212,14 +212,13 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], STORE_SPECS[name].schema)
 
 
-def _constraint_counts(name: str, df: DataFrame) -> DataFrame:
+def _constraint_counts(spec: TableSpec, df: DataFrame) -> DataFrame:
     """One aggregation pass over a table: (table_name, check, value) rows.
 
     For each key, the rows whose key parts are all present and the number of
     distinct keys among them (equal when the key is unique); for each NOT
     NULL column its NULL count; for each text limit its violations.
     """
-    spec = STORE_SPECS[name]
     measures: list[tuple[str, Column]] = []
     for key in (spec.primary_key, *spec.unique):
         label = ",".join(key)
@@ -238,7 +237,7 @@ def _constraint_counts(name: str, df: DataFrame) -> DataFrame:
     counts = df.agg(*[expr.alias(f"m{i}") for i, (_, expr) in enumerate(measures)])
     return counts.select(
         F.explode(F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(label).alias("check"),
+            F.struct(F.lit(spec.name).alias("table_name"), F.lit(label).alias("check"),
                      F.col(f"m{i}").cast("long").alias("value"))
             for i, (label, _) in enumerate(measures)
         ])).alias("c")
@@ -246,9 +245,10 @@ def _constraint_counts(name: str, df: DataFrame) -> DataFrame:
 
 
 def constraint_findings(
-    tables: Mapping[str, DataFrame], verify_references: bool = False, details: str | None = None
+    tables: Mapping[str, DataFrame], verify_references: bool = False, details: str | None = None,
+    specs: Mapping[str, TableSpec] = STORE_SPECS,
 ) -> list[str]:
-    """Human-readable store constraint violations of the given tables; empty when clean.
+    """Human-readable violations of `specs` by the given tables; empty when clean.
 
     Every repeated key value is written to a table of its own below `details`,
     if given, and the finding names that table and the number of values.
@@ -259,7 +259,7 @@ def constraint_findings(
     by construction (every child was filtered against the stored parent);
     `verify_references` checks them again.
     """
-    counts = union_all([_constraint_counts(name, df) for name, df in tables.items()]).collect()
+    counts = union_all([_constraint_counts(specs[name], df) for name, df in tables.items()]).collect()
     measured = {(row.table_name, row.check): row.value for row in counts}
     findings: list[str] = []
     for (table, check), value in sorted(measured.items()):
@@ -281,7 +281,7 @@ def constraint_findings(
             findings.append(f"{table}.{column} has {value} values over {limit_text} characters")
     if verify_references:
         for name, df in tables.items():
-            for column, parent, parent_column in STORE_SPECS[name].references:
+            for column, parent, parent_column in specs[name].references:
                 found = reference_violations(df, name, column, tables[parent], parent,
                                              parent_column).first()
                 if found.violations:

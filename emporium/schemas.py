@@ -89,10 +89,10 @@ STORE_EXTRACTS = (
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Columns and constraints of one store table."""
+    """Columns and constraints of one table; `schema` is None where only new rows are checked."""
 
     name: str
-    schema: StructType
+    schema: StructType | None
     primary_key: tuple[str, ...]
     unique: tuple[tuple[str, ...], ...] = ()
     not_null: tuple[str, ...] = ()
@@ -205,3 +205,22 @@ WAREHOUSE_TABLES = (
     "fact_sales",
     "fact_daily_sales",
 )
+
+# What new warehouse rows must satisfy: one row per natural key, names present, text
+# within its limits.  Keys of other tables are right by construction (inner joins).
+WAREHOUSE_SPECS: dict[str, TableSpec] = {
+    "dim_category": TableSpec("dim_category", None, ("category_name",),
+                              max_length={"category_name": 50, "category_group": 50}),
+    "dim_subcategory": TableSpec("dim_subcategory", None, ("subcategory_name",),
+                                 max_length={"subcategory_name": 50}),
+    "dim_product": TableSpec("dim_product", None, ("product_id",),
+                             max_length={"product_name": 100}),
+    "dim_status": TableSpec("dim_status", None, ("status_code",),
+                            max_length={"status_code": 30, "status_group": 50}),
+    "dim_time": TableSpec("dim_time", None, ("full_date",)),
+    "dim_customer": TableSpec("dim_customer", None, ("customer_id",),
+                              max_length={"full_name": 100, "email": 320, "phone": 30, "city": 50,
+                                          "state": 50, "country": 50}),
+    "bridge_order_product": TableSpec("bridge_order_product", None, ("sale_id", "product_key")),
+    "fact_sales": TableSpec("fact_sales", None, ("sale_id", "product_key")),
+}

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from emporium.operators.quality import union_all
 from emporium.sources import fs
 
 _VERSION = re.compile(r"^v(\d+)(?:\.json)?$")
@@ -37,6 +38,20 @@ class _Entry:
     paths: list[str]
     rows: int
     schema: str
+    partitioned: bool = False
+
+
+def _read_paths(spark: SparkSession, paths: list[str], schema_json: str, partitioned: bool) -> DataFrame:
+    """The rows below `paths`.  Each folder of a partitioned table has its own partition
+    folders, so it is read on its own; filters reach every part of the union."""
+    schema = StructType.fromJson(json.loads(schema_json))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    if not partitioned:
+        return reader.parquet(*paths)
+    columns = schema.fieldNames()
+    return union_all([reader.parquet(path).select(*columns) for path in paths])
 
 
 class TableSet:
@@ -87,14 +102,16 @@ class TableSet:
         current = self.manifest()
         if not current or name not in current["tables"]:
             raise KeyError(f"table {name!r} is not published in {self.root}")
-        entry = current["tables"][name]
-        schema = StructType.fromJson(json.loads(entry["schema"]))
-        if not entry["paths"]:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*entry["paths"])
+        return self._read_entry(current["tables"][name])
+
+    def _read_entry(self, entry: dict) -> DataFrame:
+        return _read_paths(self.spark, entry["paths"], entry["schema"], entry.get("partitioned", False))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in self.table_names()}
+        """Every table of the newest version."""
+        current = self.manifest()
+        entries = current["tables"] if current else {}
+        return {name: self._read_entry(entry) for name, entry in entries.items()}
 
     # writing -----------------------------------------------------------
     def begin(self) -> "Staging":
@@ -128,7 +145,7 @@ class Staging:
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write the whole table anew; returns its row count."""
         path, rows = self._write(name, df, partition_by)
-        self.entries[name] = _Entry([path], rows, df.schema.json())
+        self.entries[name] = _Entry([path], rows, df.schema.json(), bool(partition_by))
         return rows
 
     def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
@@ -137,29 +154,28 @@ class Staging:
         path, rows = self._write(name, df, partition_by)
         paths = (previous.paths if previous else []) + ([path] if rows else [])
         total = (previous.rows if previous else 0) + rows
-        self.entries[name] = _Entry(paths, total, df.schema.json())
+        partitioned = bool(partition_by) or bool(previous and previous.partitioned)
+        self.entries[name] = _Entry(paths, total, df.schema.json(), partitioned)
         return total
 
     def read(self, name: str) -> DataFrame:
-        """A table as this run will publish it (earlier segments included)."""
-        entry = self.entries[name]
-        schema = StructType.fromJson(json.loads(entry.schema))
-        spark = self.table_set.spark
-        if not entry.paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*entry.paths)
+        """A table as this run will publish it: earlier segments included, and the
+        published table where this run wrote nothing."""
+        entry = self.entries.get(name) or self._base_entry(name)
+        if entry is None:
+            raise KeyError(f"table {name!r} is neither written nor published")
+        return _read_paths(self.table_set.spark, entry.paths, entry.schema, entry.partitioned)
 
     def read_segment(self, name: str) -> DataFrame:
         """Only the rows this run wrote for a table."""
         entry = self.entries[name]
-        schema = StructType.fromJson(json.loads(entry.schema))
-        return self.table_set.spark.read.schema(schema).parquet(self._folder(name))
+        return _read_paths(self.table_set.spark, [self._folder(name)], entry.schema, entry.partitioned)
 
     def _base_entry(self, name: str) -> _Entry | None:
         if not self.base or name not in self.base["tables"]:
             return None
         raw = self.base["tables"][name]
-        return _Entry(list(raw["paths"]), raw["rows"], raw["schema"])
+        return _Entry(list(raw["paths"]), raw["rows"], raw["schema"], raw.get("partitioned", False))
 
     def publish(self, meta: dict | None = None) -> dict:
         """Make every table of this run visible at once; tables not written carry over.
@@ -170,7 +186,8 @@ class Staging:
         if self.base:
             tables.update(self.base["tables"])
         for name, entry in self.entries.items():
-            tables[name] = {"paths": entry.paths, "rows": entry.rows, "schema": entry.schema}
+            tables[name] = {"paths": entry.paths, "rows": entry.rows, "schema": entry.schema,
+                            "partitioned": entry.partitioned}
         manifest = {"version": self.version, "tables": tables, "meta": meta or {}}
         fs.write_text_atomic(
             self.table_set.spark,

@@ -211,12 +211,10 @@ def fact_append_batch(store: Tables, warehouse: Tables, as_of: str) -> Callable[
                 "product_id", store["product"], "product_id"),
             "sale_id", store["sale"], "sale_id",
         )
-        keyed_lines = wh.keyed_order_lines(lines, store["sale"], warehouse["dim_product"],
-                                           warehouse["dim_customer"])
-        candidates = wh.fact_sales_candidates(
-            keyed_lines, store["sale"], store["status_update"], warehouse["dim_time"],
-            warehouse["dim_status"], as_of,
-        )
+        candidates = wh.described_lines(
+            wh.with_product_key(lines, warehouse["dim_product"]), store["sale"], store["status_update"],
+            warehouse["dim_customer"], warehouse["dim_time"], warehouse["dim_status"],
+        ).where(F.col("date_key").isNotNull()).withColumn("last_updated", F.lit(as_of).cast("date"))
         current = _table_or(batch.result, "fact_sales", wh.empty_table(spark, "fact_sales"))
         fresh = candidates.join(current.select("sale_id", "product_key"),
                                 ["sale_id", "product_key"], "left_anti")

@@ -137,6 +137,54 @@ def test_warehouse_rules_and_restart(spark):
     assert [(r.sale_id, r.reason) for r in missing] == [(51, "no_date")]
 
 
+def test_later_runs_add_only_new_lines(spark):
+    raw = _sample(spark)
+    store_set = TableSet(spark, _root("store"))
+    store_load.load_store(spark, raw, store_set)
+    store = store_set.tables()
+    warehouse = TableSet(spark, _root("warehouse"))
+    wh.run_etl(spark, store, warehouse, "2027-01-01")
+    assert warehouse.meta() == {"customers_added": 2, "customers_changed": 0}
+    first = warehouse.read("fact_sales").collect()
+    # afterwards the order is paid and delivered, the undated order gets its date, a customer moves
+    store["sale"] = store["sale"].withColumn("is_paid", F.lit(True)).withColumn(
+        "ordered_at", F.coalesce("ordered_at", F.lit("2026-05-01").cast("date")))
+    store["status_update"] = store["status_update"].withColumn("status_change", F.lit("Delivered"))
+    store["customer"] = store["customer"].withColumn(
+        "last_name", F.when(F.col("customer_id") == 1, "New").otherwise(F.col("last_name")))
+    wh.run_etl(spark, store, warehouse, "2027-02-01")
+    assert warehouse.meta() == {"customers_added": 0, "customers_changed": 1}
+    fact = warehouse.read("fact_sales").orderBy("sales_key").collect()
+    assert fact[:1] == first
+    assert [(r.sales_key, r.sale_id, r.status_key, str(r.last_updated)) for r in fact[1:]] == [
+        (2, 51, 4, "2027-02-01")]
+    assert warehouse.row_counts()["bridge_order_product"] == 2
+    assert warehouse.row_counts()["fact_daily_sales"] == 2
+
+
+def test_a_name_over_the_limit_stops_the_build(spark):
+    store_set = TableSet(spark, _root("store"))
+    store_load.load_store(spark, _sample(spark), store_set)
+    store = store_set.tables()
+    store["customer"] = store["customer"].withColumn("last_name", F.repeat(F.lit("x"), 99))
+    warehouse = TableSet(spark, _root("warehouse"))
+    with pytest.raises(ConstraintViolation, match="full_name has 2 values over 100"):
+        wh.run_etl(spark, store, warehouse, "2027-01-01")
+    assert warehouse.current_version() is None
+
+
+def test_partitioned_appends_read_back_whole(spark):
+    tables = TableSet(spark, _root("parts"))
+    for start in (0, 4):
+        staging = tables.begin()
+        staging.append("t", spark.range(start, start + 4).selectExpr("id % 2 AS part", "id"), ("part",))
+        staging.publish()
+    read = tables.read("t")
+    assert read.columns == ["part", "id"]
+    assert sorted(map(tuple, read.collect())) == sorted((i % 2, i) for i in range(8))
+    assert "PartitionFilters: [isnotnull(part" in read.where("part = 1")._jdf.queryExecution().toString()
+
+
 def test_empty_fact_dashboard(spark):
     tables = {name: wh.empty_table(spark, name) for name in wh.SCHEMAS}
     row = reports.agg_dashboard(tables).collect()
