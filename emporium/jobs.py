@@ -58,7 +58,7 @@ def published_warehouse(
     key = _fingerprint(spark, data_dir, as_of, *calendar)
     warehouse = TableSet(spark, work_path(spark, f"warehouse-{key}"))
     if warehouse.current_version() is None:
-        wh.run_etl(spark, store.tables(), warehouse, as_of, calendar)
+        operations.build_warehouse(spark, store.tables(), warehouse, as_of, calendar)
     return warehouse
 
 
@@ -144,7 +144,7 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse from the published store and report its row counts."""
     store = published_store(spark, data_dir)
     warehouse = TableSet(spark, fresh_root(spark, "warehouse"))
-    return wh.run_etl(spark, store.tables(), warehouse, AS_OF, CALENDAR)
+    return operations.build_warehouse(spark, store.tables(), warehouse, AS_OF, CALENDAR)
 
 
 def _warehouse_table(name: str):

@@ -41,11 +41,24 @@ def publish_reports(store: Tables, warehouse: Tables, outputs: TableSet) -> Data
     return outputs.spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
+def build_warehouse(
+    spark: SparkSession,
+    store: Tables,
+    warehouse: TableSet,
+    as_of: str,
+    calendar: tuple[str, str] = wh.DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Build or extend the warehouse and point the six views by name at the new version."""
+    counts = wh.run_etl(spark, store, warehouse, as_of, calendar)
+    reports.register_views(warehouse.tables())
+    return counts
+
+
 def register_warehouse_views(spark: SparkSession, warehouse: Tables) -> DataFrame:
     """Register the six views by name over the given warehouse; (view_name, row_count).
 
-    The views read the warehouse version they were registered over; the
-    refresh registers them again after every publish.
+    A view reads the version it was registered over; `build_warehouse` registers
+    all of them again whenever it publishes a new one.
     """
     names = reports.register_views(warehouse)
     return union_all([
@@ -77,7 +90,7 @@ def nightly_refresh(
     rows: list[tuple[str, str, int]] = []
     store_counts = store_load.load_store(spark, raw, store)
     rows += [("store", r.table_name, r.row_count) for r in store_counts.collect()]
-    warehouse_counts = wh.run_etl(spark, store.tables(), warehouse, as_of, calendar)
+    warehouse_counts = build_warehouse(spark, store.tables(), warehouse, as_of, calendar)
     rows += [("warehouse", r.table_name, r.row_count) for r in warehouse_counts.collect()]
     view_counts = register_warehouse_views(spark, warehouse.tables())
     rows += [("view", r.view_name, r.row_count) for r in view_counts.collect()]

@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from pyspark.sql import functions as F
 
 from emporium.operators.quality import ConstraintViolation
-from emporium.plans import analysis, reports, store_load, warehouse as wh
+from emporium.plans import analysis, operations, reports, store_load, warehouse as wh
 from emporium.schemas import RAW_SCHEMAS
 from emporium.sources.raw import read_extracts
 from emporium.sources.tables import PublishStopped, TableSet
@@ -162,6 +162,18 @@ def test_later_runs_add_only_new_lines(spark):
     assert warehouse.row_counts()["fact_daily_sales"] == 2
 
 
+def test_views_by_name_follow_a_new_version(spark):
+    store_set = TableSet(spark, _root("store"))
+    store_load.load_store(spark, _sample(spark), store_set)
+    store = store_set.tables()
+    warehouse = TableSet(spark, _root("warehouse"))
+    no_lines = store | {"sale_products": store["sale_products"].limit(0)}
+    operations.build_warehouse(spark, no_lines, warehouse, "2027-01-01")
+    assert spark.table("agg_dashboard").first().total_orders == 0
+    operations.build_warehouse(spark, store, warehouse, "2027-02-01")
+    assert spark.table("agg_dashboard").first().total_orders == 1
+
+
 def test_a_name_over_the_limit_stops_the_build(spark):
     store_set = TableSet(spark, _root("store"))
     store_load.load_store(spark, _sample(spark), store_set)
