@@ -20,8 +20,6 @@ from emporium.functions.dates import parse_month_day_year, try_parse_month_day_y
 from emporium.functions.flags import paid_flag
 from emporium.operators.quality import (
     ConstraintViolation,
-    length_violations,
-    null_counts,
     reference_violations,
     union_all,
     unique_violations,
