@@ -29,7 +29,7 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9]++(?:[ -][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_IP_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IP_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?|(?<=0))"
 VALUE = r"""(?<![^\s="':;,<>()\[\]{}])(?=[^\s="':;,<>()\[\]{}]{6})[^\s="':;,<>()\[\]{}0-9]*+[0-9][^\s="':;,<>()\[\]{}]*+"""
 PATTERN = r"\p{L}++[^\p{L}\s]*+\s*+[^\p{L}\s]*+\s*+[^\p{L}\s]*+$"
 SECRET_SEED = r"^(?=.*[a-f])(?=.*[0-9])[0-9a-f]{16,64}$"

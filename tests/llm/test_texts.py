@@ -132,6 +132,14 @@ def test_contexts_reveal_values_without_a_format(spark):
     assert found[101].spans == [] and found[102].spans == []
 
 
+def test_addresses_may_have_parts_of_zero(spark):
+    # made-up lines
+    texts = ["at 0.0.0.0 now", "10.0.0.1", "to 010.000.0.1, 127.0.0.1", "1.2.3.256", "1..0.0.2", "0.0.0.00256"]
+    frame = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCUMENTS)
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.base] for r in personal_data.find_personal_data(frame).collect()}
+    assert found == {0: ["0.0.0.0"], 1: ["10.0.0.1"], 2: ["010.000.0.1", "127.0.0.1"], 3: [], 4: [], 5: []}
+
+
 def test_chats_and_pages_survive_the_round_trip(spark, tmp_path):
     # made-up turns of control strings
     turns = [(1, 0, "user", "a"), (1, 1, "user", "[NEXT]<\\/s>"), (1, 2, "assistant", "</s>[INST] ok"), (1, 3, None, None)]
