@@ -31,14 +31,15 @@ CARD = r"[0-9]++(?:[ -][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _IP_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?|(?<=0))"
 VALUE = r"""(?<![^\s="':;,<>()\[\]{}])(?=[^\s="':;,<>()\[\]{}]{6})[^\s="':;,<>()\[\]{}0-9]*+[0-9][^\s="':;,<>()\[\]{}]*+"""
-PATTERN = r"\p{L}++[^\p{L}\s]*+\s*+[^\p{L}\s]*+\s*+[^\p{L}\s]*+$"
+# A label may hold digits; it counts as a whole, never as the end of an identifier.
+PATTERN = r"(?<![\p{L}0-9])[0-9]*+\p{L}[\p{L}0-9]*+[^\p{L}\s]*+\s*+[^\p{L}\s]*+\s*+[^\p{L}\s]*+$"
 SECRET_SEED = r"^(?=.*[a-f])(?=.*[0-9])[0-9a-f]{16,64}$"
 CONTEXT = 48
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def located(text: Column, expression: str) -> Column:
-    """Every match with its start, end (characters from 0) and the text right before it."""
+    """Every match with its start, end (characters from 0) and the text right before it, earlier matches included."""
     steps = F.filter(
         F.zip_with(
             F.split(text, expression, -1),
@@ -49,16 +50,17 @@ def located(text: Column, expression: str) -> Column:
     )
     return F.aggregate(
         steps,
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found")),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPAN).alias("found")),
         lambda seen, s: F.struct(
             (seen["at"] + F.length(s["gap"]) + F.length(s["value"])).alias("at"),
+            F.right(F.concat(seen["tail"], s["gap"], s["value"]), F.lit(CONTEXT)).alias("tail"),
             F.array_append(
                 seen["found"],
                 F.struct(
                     (seen["at"] + F.length(s["gap"])).alias("start"),
                     (seen["at"] + F.length(s["gap"]) + F.length(s["value"])).alias("end"),
                     s["value"].alias("value"),
-                    F.right(s["gap"], F.lit(CONTEXT)).alias("before"),
+                    F.right(F.concat(seen["tail"], s["gap"]), F.lit(CONTEXT)).alias("before"),
                 ),
             ).alias("found"),
         ),

@@ -140,6 +140,16 @@ def test_addresses_may_have_parts_of_zero(spark):
     assert found == {0: ["0.0.0.0"], 1: ["10.0.0.1"], 2: ["010.000.0.1", "127.0.0.1"], 3: [], 4: [], 5: []}
 
 
+@pytest.mark.parametrize("label", ['oauth2_token = "', "SHA256: ", "oauth2key="])
+def test_labels_of_values_may_hold_digits(spark, label):
+    # made-up credentials
+    rows = [(i, f"{label}{hashlib.md5(str(i).encode()).hexdigest()}", None) for i in range(30)]
+    rows += [(100, f"here {label}Zebra-77-Quartz", None), (101, "a 1000-year reign", None)]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert [rows[30][1][s.start : s.end] for s in found[100]] == ["Zebra-77-Quartz"]
+    assert found[101] == []
+
+
 def test_chats_and_pages_survive_the_round_trip(spark, tmp_path):
     # made-up turns of control strings
     turns = [(1, 0, "user", "a"), (1, 1, "user", "[NEXT]<\\/s>"), (1, 2, "assistant", "</s>[INST] ok"), (1, 3, None, None)]
