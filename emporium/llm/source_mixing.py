@@ -71,15 +71,20 @@ def mix_sources(
     max_epochs: float = 2,
     quality: DataFrame | None = None,
     seed: int = 7,
+    row: str | None = None,
 ) -> DataFrame:
     """doc_id, `size` in words, `source_size`, `target`, `copies` and `taken` words of every document.
 
     `quality` holds (doc_id, weight); documents it doesn't name weigh 1.  The
     document a target ends in is taken if at least half of it fits, so a
-    source misses its target by half a document at most.  Reruns agree.
+    source misses its target by half a document at most.  Reruns agree.  `row`
+    names a column of row numbers that comes along; with it, rows without a
+    doc_id draw their keys one by one.
     """
+    numbers = [] if row is None else [row]
     documents = documents.select(
         "doc_id",
+        *numbers,
         F.col("source").alias("source_order"),
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key"),
         word_count().alias("size"),
@@ -89,7 +94,9 @@ def mix_sources(
         documents = documents.join(known, "doc_id", "left")
     else:
         documents = documents.withColumn("weight", F.lit(1.0))
-    uniform = (F.expr(f"xxhash64(doc_id, {int(seed)}L) & {(1 << 52) - 1}L") + F.lit(0.5)) / F.lit(float(1 << 52))
+    # A hash passes over nulls, so that a row number counts only without a doc_id.
+    drawn = F.xxhash64("doc_id", *(F.when(F.col("doc_id").isNull(), F.col(n)) for n in numbers), F.lit(int(seed)).cast("long"))
+    uniform = (drawn.bitwiseAND(F.lit((1 << 52) - 1)) + F.lit(0.5)) / F.lit(float(1 << 52))
     documents = documents.withColumn(
         "key", -F.log(uniform) / F.greatest(F.coalesce("weight", F.lit(1.0)), F.lit(1e-6))
     ).withColumn("slot", F.floor((1 - F.exp(-F.col("key"))) * SLOTS))
@@ -123,4 +130,5 @@ def mix_sources(
         "doc_id", "size", "source_size", "target",
         (F.col("epochs") + F.col("extra")).alias("copies"),
         ((F.col("epochs") + F.col("extra")) * F.col("size")).cast("long").alias("taken"),
+        *numbers,
     )
