@@ -16,6 +16,11 @@ sorted by one task, and runs with equal prefixes become neighbours:
   both ends of a repeated passage.  Their windows are compared one by one in a
   second, much smaller, pass.
 
+A passage that many documents share would bring all its copies to one task.
+Prefixes that are common in the sample are therefore dealt by the whole run or
+window: each task keeps only the smallest document's copies for comparison, as
+all others are repeats of that one already, and these are dealt by text.
+
 Comparisons use 64-bit hashes of the bytes.
 
 Nulls and odd input: a null text is empty; texts shorter than a window lose
@@ -39,6 +44,7 @@ PREFIX, LENGTH = 25, 50
 RANGE_BYTES = 16 << 20
 SAMPLE_DOCUMENTS = 2_000
 ROWS_AT_ONCE = 400_000
+COMMON = 8  # copies in the sample that a common prefix has at least
 _LAST_ID = (1 << 63) - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _RUN = np.dtype([("prefix", "u8"), ("run", "u8"), ("doc", "i8"), ("text", "i8"), ("first", "i4"), ("n", "i4")])
@@ -63,7 +69,10 @@ def _window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(block: TextBlock) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same suffix: text, suffix, first window, number, prefix and run hashes."""
+    """Runs of windows with the same suffix: text, suffix, first window, number, prefix and run hashes.
+
+    Equal runs in a row, as in a long line of dashes, count as one.
+    """
     data, bounds = block.data, block.bounds
     long_enough = np.flatnonzero(np.diff(bounds) >= LENGTH)
     if len(long_enough) == 0:
@@ -83,7 +92,11 @@ def _runs(block: TextBlock) -> tuple[np.ndarray, ...]:
     inside = first <= bounds[text + 1] - LENGTH
     first, after, text = first[inside], after[inside], text[inside]
     run = _longer(window[first], window[after - 1]) + (after - first).astype(np.uint64)
-    return text, suffix[first], first, after - first, prefix[suffix[first]], run
+    start, n = prefix[suffix[first]], after - first
+    new = np.ones(len(first), bool)
+    new[1:] = (first[1:] != after[:-1]) | (start[1:] != start[:-1]) | (run[1:] != run[:-1]) | (n[1:] != n[:-1])
+    n = np.add.reduceat(n, np.flatnonzero(new))
+    return text[new], suffix[first[new]], first[new], n, start[new], run[new]
 
 
 def _leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -109,7 +122,34 @@ def _packed(ranges: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), *fields], ["range", *rows.dtype.names])
 
 
-def _packed_batches(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _dealt(ranges: np.ndarray, rows: np.ndarray, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give rows of common prefixes (range -1) their ranges.
+
+    Copies of a smaller document's row here are repeats for sure: they get
+    `~first` for `first` and go by text.  The others go by content.
+    """
+    common = np.flatnonzero(ranges < 0)
+    if len(common):
+        own = rows[common]
+        content = own["run" if "run" in own.dtype.names else "window"]
+        group = np.unique(content, return_inverse=True)[1]
+        smallest = np.full(group.max() + 1, _LAST_ID)
+        np.minimum.at(smallest, group, own["doc"])
+        known = own["doc"] > smallest[group]
+        own["first"][known] = ~own["first"][known]
+        rows[common] = own
+        ranges[common] = np.where(known, own["text"].astype(np.uint64), content) % np.uint64(n_ranges)
+    return ranges, rows
+
+
+def _known(rows: np.ndarray) -> np.ndarray:
+    """Which rows are repeats for sure; their `first` is put right."""
+    known = rows["first"] < 0
+    rows["first"][known] = ~rows["first"][known]
+    return known
+
+
+def _packed_batches(parts: Iterator[tuple[np.ndarray, np.ndarray]], n_ranges: int) -> Iterator[pa.RecordBatch]:
     """Pack (ranges, rows) as soon as enough rows have come together, so that memory stays bounded."""
     ranges, found, n = [], [], 0
     for some_ranges, rows in parts:
@@ -117,10 +157,10 @@ def _packed_batches(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[
         found.append(rows)
         n += len(rows)
         if n >= ROWS_AT_ONCE:
-            yield _packed(np.concatenate(ranges), np.concatenate(found))
+            yield _packed(*_dealt(np.concatenate(ranges), np.concatenate(found), n_ranges))
             ranges, found, n = [], [], 0
     if n:
-        yield _packed(np.concatenate(ranges), np.concatenate(found))
+        yield _packed(*_dealt(np.concatenate(ranges), np.concatenate(found), n_ranges))
 
 
 def _unpacked(table: pa.Table, kind: np.dtype) -> np.ndarray:
@@ -145,7 +185,7 @@ def _by_text(rows: np.ndarray, repeated: np.ndarray, unsure: np.ndarray) -> pa.T
     at = np.flatnonzero(new)
     numbers = np.stack([rows["first"], rows["n"], rows["prefix"] >> np.uint64(33)], axis=1).astype(np.int32)
     sure, open_ = [], []
-    for a, b in zip(at, np.append(at[1:], len(rows)), strict=True):
+    for a, b in zip(at, np.append(at, len(rows))[1:], strict=True):
         sure.append(numbers[a:b, :2][repeated[a:b]].tobytes())
         open_.append(numbers[a:b][~repeated[a:b]].tobytes())
     return pa.table({
@@ -162,15 +202,15 @@ def _smallest(rows: np.ndarray, new: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(rows["doc"], np.flatnonzero(new))[np.cumsum(new) - 1] if len(rows) else rows["doc"]
 
 
-def _compare_runs(table: pa.Table) -> pa.Table:
+def _compare_runs(table: pa.Table, common: np.ndarray) -> pa.Table:
     rows = _unpacked(table, _RUN)
     rows = rows[np.lexsort((rows["doc"], rows["run"], rows["prefix"]))]
     new_prefix, new_run = np.ones(len(rows), bool), np.ones(len(rows), bool)
     new_prefix[1:] = rows["prefix"][1:] != rows["prefix"][:-1]
     new_run[1:] = new_prefix[1:] | (rows["run"][1:] != rows["run"][:-1])
-    repeated = rows["doc"] > _smallest(rows, new_run)
+    repeated = _known(rows) | (rows["doc"] > _smallest(rows, new_run))
     kinds = np.add.reduceat(new_run.astype(np.int64), np.flatnonzero(new_prefix))[np.cumsum(new_prefix) - 1]
-    return _by_text(rows, repeated, ~repeated & (kinds > 1))
+    return _by_text(rows, repeated, ~repeated & ((kinds > 1) | np.isin(rows["prefix"], common)))
 
 
 _WINDOW = np.dtype([("window", "u8"), ("doc", "i8"), ("text", "i8"), ("first", "i4")])
@@ -181,7 +221,7 @@ def _compare_windows(table: pa.Table) -> pa.Table:
     found = found[np.argsort(found["window"])]
     new = np.ones(len(found), bool)
     new[1:] = found["window"][1:] != found["window"][:-1]
-    found = found[found["doc"] > _smallest(found, new)]
+    found = found[_known(found) | (found["doc"] > _smallest(found, new))]
     rows = np.zeros(len(found), _RUN)
     for name in ("doc", "text", "first"):
         rows[name] = found[name]
@@ -193,17 +233,24 @@ def _packed_schema(kind: np.dtype) -> str:
     return "range int, " + ", ".join(f"{name} binary" for name in kind.names)
 
 
-def _splitters(texts: DataFrame, range_bytes: int) -> np.ndarray:
-    """Leading bytes that cut the suffixes of a bounded sample of texts into equal ranges."""
+def _splitters(texts: DataFrame, range_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Leading bytes that cut the suffixes of a bounded sample of texts into equal ranges, and its common prefixes.
+
+    A prefix is common if it alone would fill a quarter of a range.
+    """
     n = texts.count()
     sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(n, 1)), seed=1).select(F.left("text", F.lit(1 << 14)).alias("text"), F.octet_length("text").alias("n_bytes")).toArrow()
-    leading = [np.zeros(0, np.uint64)]
+    leading, prefixes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for block in text_blocks(sample["text"].combine_chunks()) if sample.num_rows else ():
-        leading.append(_leading(block.data, _runs(block)[1]))
+        _, suffix, _, _, prefix, _ = _runs(block)
+        leading.append(_leading(block.data, suffix))
+        prefixes.append(prefix.astype(np.uint64))
     leading = np.sort(np.concatenate(leading))
     total = float(np.mean(sample["n_bytes"].to_numpy())) * n if sample.num_rows else 0
     ranges = max(8, int(total / range_bytes) + 1)
-    return leading[np.arange(1, ranges) * len(leading) // ranges] if len(leading) else leading
+    prefix, n_copies = np.unique(np.concatenate(prefixes), return_counts=True)
+    common = prefix[n_copies >= max(COMMON, len(leading) / (4 * ranges))]
+    return (leading[np.arange(1, ranges) * len(leading) // ranges] if len(leading) else leading), common
 
 
 def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -215,7 +262,8 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
     texts = documents.select(
         F.coalesce("doc_id", F.lit(_LAST_ID)).cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
     ).withColumn("text_key", F.xxhash64("text"))
-    splitters = _splitters(texts, range_bytes)
+    splitters, common = _splitters(texts, range_bytes)
+    n_ranges = len(splitters) + 1
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -226,10 +274,11 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
                 rows["prefix"], rows["run"], rows["n"] = prefix, run, n
                 rows["first"] = first - block.bounds[text]
                 rows["doc"], rows["text"] = ids[block.first + text], keys[block.first + text]
-                yield _range_of(_leading(block.data, suffix), prefix, splitters), rows
+                ranges = _range_of(_leading(block.data, suffix), rows["prefix"], splitters)
+                yield np.where(np.isin(rows["prefix"], common), np.int32(-1), ranges), rows
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        n_ranges = np.int32(len(splitters) + 1)
+        common_parts = (common >> np.uint64(33)).astype(np.int32)
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
             for block in text_blocks(batch.column("text"), 1 << 18):
@@ -241,17 +290,20 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
                     rows = np.empty(len(places), _WINDOW)
                     rows["window"], rows["first"] = window[places + block.bounds[i]], places
                     rows["doc"], rows["text"] = ids[row], keys[row]
-                    yield np.repeat(runs[:, 2] % n_ranges, runs[:, 1]), rows
+                    ranges = np.where(np.isin(runs[:, 2], common_parts), np.int32(-1), runs[:, 2] % np.int32(n_ranges))
+                    yield np.repeat(ranges, runs[:, 1]), rows
 
     runs = settled(
-        texts.mapInArrow(lambda batches: _packed_batches(chosen(batches)), _packed_schema(_RUN)).groupBy("range").applyInArrow(_compare_runs, _TEXT_RUNS)
+        texts.mapInArrow(lambda batches: _packed_batches(chosen(batches), n_ranges), _packed_schema(_RUN))
+        .groupBy("range")
+        .applyInArrow(lambda table: _compare_runs(table, common), _TEXT_RUNS)
     )
     unsure = (
         runs.where(F.octet_length("unsure") > 0).groupBy("doc_id", "text_key").agg(F.collect_list("unsure").alias("unsure"))
     )
     more = settled(
         texts.join(unsure, ["doc_id", "text_key"])
-        .mapInArrow(lambda batches: _packed_batches(windows(batches)), _packed_schema(_WINDOW))
+        .mapInArrow(lambda batches: _packed_batches(windows(batches), n_ranges), _packed_schema(_WINDOW))
         .groupBy("range")
         .applyInArrow(_compare_windows, _TEXT_RUNS)
     )

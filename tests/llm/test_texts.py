@@ -13,7 +13,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from emporium.llm import chat_format, personal_data, quality_rules, sequence_packing, source_mixing, toxicity, warc
+from emporium.llm import (
+    chat_format, personal_data, quality_rules, repeated_passages, sequence_packing, source_mixing, toxicity, warc,
+)
 from emporium.llm.repeated_passages import remove_repeated_passages
 from emporium.llm.storage import settled
 
@@ -67,7 +69,8 @@ def test_toxic_sentences_are_learned_from_document_labels():
         assert (toxic == np.array(labels[600 + block.first :][: block.n_texts], bool)).mean() > 0.97
 
 
-def test_repeated_passages_equal_a_table_of_all_windows(spark):
+@pytest.mark.parametrize("range_bytes", [16 << 20, 500])
+def test_repeated_passages_equal_a_table_of_all_windows(spark, range_bytes):
     rng = random.Random(5)
     shared = "".join(rng.choices("abcdefgh éü", k=900))
     parts = [shared[i : i + n] for i in range(0, 800, 37) for n in (30, 55, 90)] + ["xyz ", "a" * 60, "q"]
@@ -77,7 +80,7 @@ def test_repeated_passages_equal_a_table_of_all_windows(spark):
         data = (text or "").encode()
         for p in range(len(data) - 49):
             first.setdefault(data[p : p + 50], doc_id)
-    for row in remove_repeated_passages(spark.createDataFrame(rows, DOCUMENTS)).collect():
+    for row in remove_repeated_passages(spark.createDataFrame(rows, DOCUMENTS), range_bytes).collect():
         data = (rows[row.doc_id][1] or "").encode()
         gone = bytearray(len(data))
         for p in range(len(data) - 49):
@@ -87,6 +90,21 @@ def test_repeated_passages_equal_a_table_of_all_windows(spark):
         assert [(s.start, s.end) for s in row.removed] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
 
 
+def test_copies_of_a_common_passage_go_to_many_tasks():
+    rng = random.Random(8)
+    passage, n = "".join(rng.choices("abcdefgh ", k=300)), 3000
+    own = ["".join(rng.choices("abcdefgh ", k=60)) for _ in range(n)]
+    (block,) = repeated_passages.text_blocks(pa.array([o + passage + "-" * 200 for o in own]), 1 << 30)
+    text, _, first, count, prefix, run = repeated_passages._runs(block)
+    rows = np.zeros(len(text), repeated_passages._RUN)
+    rows["doc"] = rows["text"] = text
+    rows["first"], rows["n"], rows["prefix"], rows["run"] = first - block.bounds[text], count, prefix, run
+    assert np.unique(rows["prefix"], return_counts=True)[1].max() <= 2 * n  # dashes are few runs
+    common = np.isin(prefix, [p for p, k in Counter(prefix.tolist()).items() if k >= n])
+    ranges, rows = repeated_passages._dealt(np.where(common, -1, 0).astype(np.int32), rows, 50)
+    assert np.bincount(ranges[common]).max() < 2 * common.sum() / 50
+
+
 @pytest.mark.parametrize("id_bytes", [2, 4])
 def test_packed_pieces_hold_the_tokenizers_ids(spark, id_bytes):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
