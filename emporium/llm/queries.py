@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    chat_format, personal_data, quality_rules, repeated_passages, sequence_packing, simhash, source_mixing, toxicity,
-    vector_neighbours, warc,
+    chat_format, periodic_runs, personal_data, quality_rules, repeated_passages, sequence_packing, simhash,
+    source_mixing, toxicity, vector_neighbours, warc,
 )
 from emporium.llm.storage import settled
 from emporium.session import checkpoint_root
@@ -128,3 +128,20 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one that repeats most often, and digests of runs and rest."""
+    more = "r.length * best.period > best.length * r.period"
+    best = F.expr(f"aggregate(runs, runs[0], (best, r) -> if({more}, r, best))")
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return (
+        periodic_runs.find_periodic_runs(documents)
+        .withColumn("best", F.when(F.size("runs") > 0, best))
+        .select(
+            "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+            F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
