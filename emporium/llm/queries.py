@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    chat_format, periodic_runs, personal_data, quality_rules, repeated_passages, sequence_packing, simhash,
-    source_mixing, toxicity, vector_neighbours, warc,
+    chat_format, periodic_runs, personal_data, quality_rules, repeated_passages, sequence_packing,
+    shared_word_windows, simhash, source_mixing, toxicity, vector_neighbours, warc,
 )
 from emporium.llm.storage import settled
 from emporium.session import checkpoint_root
@@ -130,6 +130,12 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def texts_without_shared_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the word windows of documents before it."""
+    cut = shared_word_windows.remove_shared_windows(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def run_digests(documents: DataFrame) -> DataFrame:
     """Periodic runs of every document: their number, the one that repeats most often, and digests of runs and rest."""
     more = "r.length * best.period > best.length * r.period"
