@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    chat_format, periodic_runs, personal_data, quality_rules, repeated_passages, sequence_packing,
-    shared_word_windows, simhash, source_mixing, toxicity, vector_neighbours, warc,
+    chat_format, collocations, periodic_runs, personal_data, quality_rules, repeated_passages,
+    sequence_packing, shared_word_windows, simhash, source_mixing, toxicity, vector_neighbours, warc,
 )
 from emporium.llm.storage import settled
 from emporium.session import checkpoint_root
@@ -136,6 +136,11 @@ def texts_without_shared_windows(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases per language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"), most=2000)
+
+
 def run_digests(documents: DataFrame) -> DataFrame:
     """Periodic runs of every document: their number, the one that repeats most often, and digests of runs and rest."""
     more = "r.length * best.period > best.length * r.period"
