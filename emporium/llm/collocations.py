@@ -38,7 +38,7 @@ from emporium.llm.word_arrays import word_numbers
 
 MIN_COUNT = 10
 MOST_INSIDE_PERCENT = 50
-ENTRIES = 6_000_000  # phrases that a task holds at once
+ENTRIES = 1_500_000  # phrases that a task holds at once
 RANGE_BYTES = 16 << 20
 SAMPLE_DOCUMENTS = 1_000
 BUCKETS = 64
