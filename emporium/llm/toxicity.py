@@ -22,13 +22,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.storage import bounded_sample
 from emporium.llm.text_blocks import RangeHasher, TextBlock, merged, text_blocks, word_ranges
 
-MAX_TRAINING_DOCUMENTS = 12_000
+MAX_TRAINING_DOCUMENTS, MAX_TRAINING_BYTES = 12_000, 64 << 20
 WEIGHT_BITS = 18
 BEGINNINGS = (4, 5, 6, 7, 8)
 EPOCHS = 40
@@ -143,20 +144,42 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS, step: float
 def train_on(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> NoisyOr:
     """Train on at most `max_documents` documents that `labels` (doc_id, toxic) covers.
 
-    The sample is the documents whose ids hash lowest, so a rerun learns the
-    same model.  Only its texts, of bounded number, reach the driver.
+    The sample is the documents whose ids hash lowest, in that order until
+    `MAX_TRAINING_BYTES` of whole texts are read, so a rerun learns the same
+    model.  One task reads it and fits the model; only weights reach the driver.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = bounded_sample(labels, "doc_id", max_documents)
-    rows = (
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic, room = [], [], MAX_TRAINING_BYTES
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
+            fitting = batch.slice(0, int(np.searchsorted(sizes, room, "right")))
+            texts.append(fitting.column("text"))
+            toxic.append(fitting.column("toxic").to_numpy().astype(float))
+            room -= int(sizes[-1]) if len(sizes) else 0
+            if room <= 0:
+                break
+        model = train(pa.chunked_array(texts, pa.string()).combine_chunks(), np.concatenate([np.zeros(0), *toxic]))
+        used = np.flatnonzero(model.weights)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([model.bias]), pa.array([used.tolist()], pa.list_(pa.int64())), pa.array([model.weights[used].tolist()], pa.list_(pa.float64()))],
+            ["bias", "features", "weights"],
+        )
+
+    fitted = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        .combine_chunks()
+        .repartition(1)
+        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+        .select("text", "toxic")
+        .mapInArrow(fit, "bias double, features array<bigint>, weights array<double>")
+        .first()
     )
-    texts = rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.string())
-    return train(texts, rows.column("toxic").to_numpy().astype(float))
+    weights = np.zeros(1 << WEIGHT_BITS)
+    weights[np.array(fitted.features, np.int64)] = fitted.weights
+    return NoisyOr(weights, fitted.bias)
 
 
 def score_documents(
