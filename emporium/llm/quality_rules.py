@@ -89,7 +89,7 @@ def _measure(block: TextBlock) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == 10)
     line_start = merged(len(data), bounds[:-1], breaks + 1)
     line_start = line_start[line_start < len(data)]
-    line_end = np.append(line_start[1:], len(data))
+    line_end = np.append(line_start, len(data))[1:]
     line_end = np.where(data[line_end - 1] == 10, line_end - 1, line_end)
     with_word = np.searchsorted(start, line_end) > np.searchsorted(start, line_start)
     line_start, line_end = line_start[with_word], line_end[with_word]

@@ -207,8 +207,8 @@ def pack_sequences(pieces: DataFrame, n_groups: int, capacity: int = LENGTH) ->
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (
-        pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)))
-        .repartition(n_groups, "packing_group")
+        pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)).cast("int"))
+        .repartitionById(n_groups, "packing_group")
         .sortWithinPartitions("packing_group", F.desc("length"), "doc_id", "piece")
         .mapInArrow(pack, f"{fields}, sequence_id bigint, offset bigint")
     )

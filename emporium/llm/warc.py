@@ -13,8 +13,9 @@ Both run on the executors and reach archives through Arrow's file systems, so a
 folder may be any shared path those open (file, hdfs, s3, gs).
 
 Nulls and odd input: a null page is an empty payload and a null URL an empty
-one; several rows with the first page's id and payload are all responses; an
-empty table gives no archive.
+one; a page without an id keeps none, and its payload is never a revisit; several
+rows with the first page's id and payload are all responses; an empty table gives
+no archive.
 """
 
 from __future__ import annotations
@@ -144,8 +145,9 @@ def _headers(block: bytes) -> tuple[dict[str, str], bytes]:
     return {k.lower(): v for k, _, v in (line.partition(": ") for line in lines[1:])}, body
 
 
-def _page_id(record_id: str) -> int:
-    return int(record_id.removeprefix("<urn:page:").removesuffix(">"))
+def _page_id(record_id: str) -> int | None:
+    number = record_id.removeprefix("<urn:page:").removesuffix(">")
+    return None if number == "None" else int(number)
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple]:
@@ -191,7 +193,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                 if rows:
                     yield batch_of(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS)
+    return archives.select("path").repartitionByRange(max(1, archives.count()), "path").mapInArrow(read, RECORDS)
 
 
 def new_archive_folder(shared: str) -> str:

@@ -41,6 +41,13 @@ def test_statistics_equal_a_count_by_regular_expressions(spark):
         assert row.n_dup_lines == sum(n - 1 for n in lines.values()) and row.n_symbols == text.count("#")
 
 
+@pytest.mark.parametrize("texts", [[None, "", None], ["x " * 600_000, ""], []])
+def test_statistics_of_empty_texts(spark, texts):
+    frame = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCUMENTS).coalesce(1)
+    found = quality_rules.document_statistics(frame).collect()
+    assert sorted((r.doc_id, r.n_words) for r in found) == [(i, len((t or "").split())) for i, t in enumerate(texts)]
+
+
 def test_rules_find_the_thresholds_that_made_the_labels():
     rng = np.random.default_rng(1)
     values = {name: rng.random(3000) for name in ("a", "b", "c")}
@@ -51,7 +58,7 @@ def test_rules_find_the_thresholds_that_made_the_labels():
     assert quality_rules.learn_decision_list({"a": np.zeros(0)}, np.zeros(0, bool)) == []
 
 
-def test_toxic_sentences_are_learned_from_document_labels():
+def test_toxic_sentences_are_learned_from_document_labels(spark):
     rng = random.Random(4)
     words = [f"{a}{b}" for a in ("ran", "tol", "mis", "ker") for b in ("da", "ve", "lo", "pi", "su")]
     texts, labels = [], []
@@ -61,7 +68,8 @@ def test_toxic_sentences_are_learned_from_document_labels():
             sentences[rng.randrange(6)] += " vilest"  # the made-up insult
         texts.append(". ".join(sentences))
         labels.append(float(i % 4 == 0))
-    model = toxicity.train(pa.array(texts[:600]), np.array(labels[:600]))
+    documents = spark.createDataFrame([*enumerate(texts), (None, None), (3, None)], "doc_id long, text string")
+    model = toxicity.train_on(documents, spark.createDataFrame([*enumerate(labels[:600]), (3, None)], "doc_id long, toxic double"))
     for block in toxicity.text_blocks(pa.array(texts[600:])):
         s = toxicity._sentences(block)
         p = model.sentence_scores(s)
@@ -176,13 +184,13 @@ def test_chats_and_pages_survive_the_round_trip(spark, tmp_path):
     assert [tuple(t) for t in row.turns] == [(role or "", text or "") for _, _, role, text in turns]
     assert row.learned == ["</s>[INST] ok"]
 
-    pages = [(i, f"http://x/{i}", "é" * 80 if i % 2 else "short") for i in range(9)] + [(20, None, None)]
+    pages = [(i, f"http://x/{i}", "é" * 80 if i % 2 else "short") for i in range(9)] + [(20, None, None), (None, None, "x")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     folder = warc.new_archive_folder(str(tmp_path))
     read = {r.page_id: r for r in warc.read_archives(settled(warc.write_archives(frame, folder, 500)), folder).collect()}
     for page_id, _, html in pages:
         r, payload = read[page_id], (html or "").encode()
-        again = page_id % 2 == 1 and page_id > 1
+        again = (page_id or 0) % 2 == 1 and page_id > 1
         assert (r.record_type, r.refers_to) == (("revisit", 1) if again else ("response", None))
         assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
         assert again or r.payload == payload
