@@ -171,30 +171,25 @@ def _unpacked(table: pa.Table, kind: np.dtype) -> np.ndarray:
     return rows
 
 
-def _by_text(rows: np.ndarray, repeated: np.ndarray, unsure: np.ndarray) -> pa.Table:
-    """One row per text with its repeated and its unsure runs, as 32-bit numbers.
+def _found(rows: np.ndarray, repeated: np.ndarray, unsure: np.ndarray) -> pa.Table:
+    """Repeated and unsure runs: text, first window, number of windows, and for an unsure one its prefix's hash.
 
-    A repeated run is its first window and their number; an unsure one adds
-    part of its prefix's hash, by which equal windows find each other.
+    Equal windows find each other by part of that hash.
     """
     rows, repeated = rows[repeated | unsure], repeated[repeated | unsure]
-    order = np.lexsort((rows["text"], rows["doc"]))
-    rows, repeated = rows[order], repeated[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows["doc"][1:] != rows["doc"][:-1]) | (rows["text"][1:] != rows["text"][:-1])
-    at = np.flatnonzero(new)
-    numbers = np.stack([rows["first"], rows["n"], rows["prefix"] >> np.uint64(33)], axis=1).astype(np.int32)
-    sure, open_ = [], []
-    for a, b in zip(at, np.append(at, len(rows))[1:], strict=True):
-        sure.append(numbers[a:b, :2][repeated[a:b]].tobytes())
-        open_.append(numbers[a:b][~repeated[a:b]].tobytes())
+    part = (rows["prefix"] >> np.uint64(33)).astype(np.int32)
     return pa.table({
-        "doc_id": pa.array(rows["doc"][at]), "text_key": pa.array(rows["text"][at]),
-        "repeated": pa.array(sure, pa.binary()), "unsure": pa.array(open_, pa.binary()),
+        "doc_id": pa.array(rows["doc"]), "text_key": pa.array(rows["text"]), "first": pa.array(rows["first"]),
+        "n": pa.array(rows["n"]), "unsure": pa.array(part, mask=repeated),
     })
 
 
-_TEXT_RUNS = "doc_id bigint, text_key bigint, repeated binary, unsure binary"
+_TEXT_RUNS = "doc_id bigint, text_key bigint, first int, n int, unsure int"
+
+
+def _by_text(runs: DataFrame, *names: str) -> DataFrame:
+    """One row per text with the fields of its runs, one after the other."""
+    return runs.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list(F.array(*names))).alias("runs"))
 
 
 def _smallest(rows: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -210,7 +205,7 @@ def _compare_runs(table: pa.Table, common: np.ndarray) -> pa.Table:
     new_run[1:] = new_prefix[1:] | (rows["run"][1:] != rows["run"][:-1])
     repeated = _known(rows) | (rows["doc"] > _smallest(rows, new_run))
     kinds = np.add.reduceat(new_run.astype(np.int64), np.flatnonzero(new_prefix))[np.cumsum(new_prefix) - 1]
-    return _by_text(rows, repeated, ~repeated & ((kinds > 1) | np.isin(rows["prefix"], common)))
+    return _found(rows, repeated, ~repeated & ((kinds > 1) | np.isin(rows["prefix"], common)))
 
 
 _WINDOW = np.dtype([("window", "u8"), ("doc", "i8"), ("text", "i8"), ("first", "i4")])
@@ -226,7 +221,7 @@ def _compare_windows(table: pa.Table) -> pa.Table:
     for name in ("doc", "text", "first"):
         rows[name] = found[name]
     rows["n"] = 1
-    return _by_text(rows, np.ones(len(rows), bool), np.zeros(len(rows), bool))
+    return _found(rows, np.ones(len(rows), bool), np.zeros(len(rows), bool))
 
 
 def _packed_schema(kind: np.dtype) -> str:
@@ -285,7 +280,7 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
                 window = _window_hashes(block.data)[1]
                 for i in range(block.n_texts):
                     row = block.first + i
-                    runs = np.frombuffer(b"".join(batch.column("unsure")[row].as_py()), np.int32).reshape(-1, 3)
+                    runs = batch.column("runs")[row].values.to_numpy().reshape(-1, 3)
                     places = _spread(runs)
                     rows = np.empty(len(places), _WINDOW)
                     rows["window"], rows["first"] = window[places + block.bounds[i]], places
@@ -298,20 +293,15 @@ def remove_repeated_passages(documents: DataFrame, range_bytes: int = RANGE_BYTE
         .groupBy("range")
         .applyInArrow(lambda table: _compare_runs(table, common), _TEXT_RUNS)
     )
-    unsure = (
-        runs.where(F.octet_length("unsure") > 0).groupBy("doc_id", "text_key").agg(F.collect_list("unsure").alias("unsure"))
-    )
+    unsure = _by_text(runs.where("unsure IS NOT NULL"), "first", "n", "unsure")
     more = settled(
         texts.join(unsure, ["doc_id", "text_key"])
         .mapInArrow(lambda batches: _packed_batches(windows(batches), n_ranges), _packed_schema(_WINDOW))
         .groupBy("range")
         .applyInArrow(_compare_windows, _TEXT_RUNS)
     )
-    repeated = (
-        runs.union(more).where(F.octet_length("repeated") > 0)
-        .groupBy("doc_id", "text_key").agg(F.collect_list("repeated").alias("repeated"))
-    )
-    return texts.join(repeated, ["doc_id", "text_key"], "left").select("doc_id", "text", "repeated").mapInArrow(
+    repeated = _by_text(runs.where("unsure IS NULL").union(more), "first", "n")
+    return texts.join(repeated, ["doc_id", "text_key"], "left").select("doc_id", "text", F.coalesce("runs", F.array().cast("array<int>")).alias("runs")).mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start:int,end:int>>"
     )
 
@@ -330,7 +320,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes, kept, spans, bounds = [], [], [], [0]
             for i in range(block.n_texts):
                 data = block.data[block.bounds[i] : block.bounds[i + 1]]
-                pairs = np.frombuffer(b"".join(batch.column("repeated")[block.first + i].as_py() or ()), np.int32)
+                pairs = batch.column("runs")[block.first + i].values.to_numpy()
                 pairs = pairs.reshape(-1, 2)[np.argsort(pairs[::2])]
                 start, end = pairs[:, 0], pairs.sum(axis=1) + LENGTH - 1
                 new = np.ones(len(pairs), bool)
