@@ -12,15 +12,21 @@ whole published version: a run that stops before its manifest leaves the
 previous version in place, and a rerun takes a fresh version number.
 Insert-only tables publish their new rows as one more segment instead of
 rewriting the rows they already hold.
+
+A table may be divided into parts, such as months.  The manifest then names the
+folders of every part, so that a reader who asks for some parts opens only
+their files, and a run adds to or rewrites only the parts it changes.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emporium.operators.quality import union_all
@@ -39,6 +45,23 @@ class _Entry:
     rows: int
     schema: str
     partitioned: bool = False
+    parts: dict[str, dict] | None = None  # of a divided table: each part's `paths` and `rows`
+
+
+def _entry_of(raw: dict) -> _Entry:
+    parts = raw.get("parts")
+    return _Entry(list(raw["paths"]), raw["rows"], raw["schema"], raw.get("partitioned", False),
+                  {name: {"paths": list(p["paths"]), "rows": p["rows"]} for name, p in parts.items()}
+                  if parts is not None else None)
+
+
+def _read(spark: SparkSession, entry: _Entry, parts: Collection[str] | None = None) -> DataFrame:
+    if parts is None:
+        return _read_paths(spark, entry.paths, entry.schema, entry.partitioned)
+    if entry.parts is None:
+        raise ValueError("the table isn't divided into parts")
+    paths = [path for name in sorted(set(parts)) for path in entry.parts.get(name, {"paths": []})["paths"]]
+    return _read_paths(spark, paths, entry.schema, False)
 
 
 def _read_paths(spark: SparkSession, paths: list[str], schema_json: str, partitioned: bool) -> DataFrame:
@@ -97,21 +120,25 @@ class TableSet:
             return {}
         return {name: entry["rows"] for name, entry in current["tables"].items()}
 
-    def read(self, name: str) -> DataFrame:
-        """The published rows of one table."""
+    def _entry(self, name: str) -> _Entry:
         current = self.manifest()
         if not current or name not in current["tables"]:
             raise KeyError(f"table {name!r} is not published in {self.root}")
-        return self._read_entry(current["tables"][name])
+        return _entry_of(current["tables"][name])
+
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The published rows of one table, or of some parts of a divided one."""
+        return _read(self.spark, self._entry(name), parts)
 
-    def _read_entry(self, entry: dict) -> DataFrame:
-        return _read_paths(self.spark, entry["paths"], entry["schema"], entry.get("partitioned", False))
+    def part_rows(self, name: str) -> dict[str, int]:
+        """Rows in every part of a divided table."""
+        return {part: held["rows"] for part, held in (self._entry(name).parts or {}).items()}
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table of the newest version."""
         current = self.manifest()
         entries = current["tables"] if current else {}
-        return {name: self._read_entry(entry) for name, entry in entries.items()}
+        return {name: _read(self.spark, _entry_of(entry)) for name, entry in entries.items()}
 
     # writing -----------------------------------------------------------
     def begin(self) -> "Staging":
@@ -158,24 +185,54 @@ class Staging:
         self.entries[name] = _Entry(paths, total, df.schema.json(), partitioned)
         return total
 
-    def read(self, name: str) -> DataFrame:
+    def write_parts(self, name: str, df: DataFrame, part: str, replaced: Collection[str] = ()) -> int:
+        """Add rows to the parts that column `part` names; returns the table's row count.
+
+        Parts in `replaced` lose their earlier rows first.  No other part is read
+        or written.  The column says where rows lie and is not stored with them.
+        """
+        previous = self._base_entry(name)
+        if previous and previous.rows and previous.parts is None:
+            raise ValueError(f"{name} was published undivided")
+        path = self._folder(name)
+        # Large parts are spread over several tasks, small ones share a task.
+        df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(path)
+        written = self.table_set.spark.read.schema(df.schema).parquet(path).groupBy(part).agg(F.count("*").alias("n"))
+        parts = {k: v for k, v in (previous.parts if previous else {}).items() if k not in set(replaced)}
+        for value, rows in written.collect():
+            held = parts.get(str(value), {"paths": [], "rows": 0})
+            parts[str(value)] = {"paths": [*held["paths"], f"{path}/{part}={value}"], "rows": held["rows"] + rows}
+        rows = sum(held["rows"] for held in parts.values())
+        self.entries[name] = _Entry([p for _, held in sorted(parts.items()) for p in held["paths"]], rows,
+                                    df.drop(part).schema.json(), parts=parts)
+        return rows
+
+    def written_parts(self, name: str) -> list[str]:
+        """Parts that got rows from this run."""
+        folder = self._folder(name)
+        parts = self.entries[name].parts if name in self.entries else None
+        return sorted(k for k, held in (parts or {}).items() if any(p.startswith(f"{folder}/") for p in held["paths"]))
+
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table as this run will publish it: earlier segments included, and the
         published table where this run wrote nothing."""
         entry = self.entries.get(name) or self._base_entry(name)
         if entry is None:
             raise KeyError(f"table {name!r} is neither written nor published")
-        return _read_paths(self.table_set.spark, entry.paths, entry.schema, entry.partitioned)
+        return _read(self.table_set.spark, entry, parts)
 
     def read_segment(self, name: str) -> DataFrame:
         """Only the rows this run wrote for a table."""
         entry = self.entries[name]
+        if entry.parts is not None:
+            own = [p for p in entry.paths if p.startswith(f"{self._folder(name)}/")]
+            return _read_paths(self.table_set.spark, own, entry.schema, False)
         return _read_paths(self.table_set.spark, [self._folder(name)], entry.schema, entry.partitioned)
 
     def _base_entry(self, name: str) -> _Entry | None:
         if not self.base or name not in self.base["tables"]:
             return None
-        raw = self.base["tables"][name]
-        return _Entry(list(raw["paths"]), raw["rows"], raw["schema"], raw.get("partitioned", False))
+        return _entry_of(self.base["tables"][name])
 
     def publish(self, meta: dict | None = None) -> dict:
         """Make every table of this run visible at once; tables not written carry over.
@@ -186,8 +243,7 @@ class Staging:
         if self.base:
             tables.update(self.base["tables"])
         for name, entry in self.entries.items():
-            tables[name] = {"paths": entry.paths, "rows": entry.rows, "schema": entry.schema,
-                            "partitioned": entry.partitioned}
+            tables[name] = asdict(entry)
         manifest = {"version": self.version, "tables": tables, "meta": meta or {}}
         fs.write_text_atomic(
             self.table_set.spark,
