@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import scd2
 from emporium.operators.quality import ConstraintViolation, unique_violations
-from emporium.plans import analysis, approximate, operations, raw_checks, reports, store_load, warehouse as wh
-
+from emporium.plans import (
+    active_customers as activity, analysis, approximate, baskets, monthly_facts, operations, raw_checks, reports,
+    sales_cube as cube, store_load, warehouse as wh,
+)
 from emporium.schemas import STORE_SPECS
 from emporium.session import work_path
 from emporium.sources import fs
@@ -432,3 +434,28 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_top_products(warehouse_tables(spark, data_dir))
+
+
+# months, crossings and baskets ----------------------------------------------------
+
+def warehouse_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue of both sales facts in every month they are stored under."""
+    return monthly_facts.stored_months(published_warehouse(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales at every crossing of product level and time level, subtotals and total included."""
+    return cube.sales_cube(warehouse_tables(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return baskets.products_bought_together(warehouse_tables(spark, data_dir))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active per day, week and month, counted from stored daily summaries."""
+    tables = warehouse_tables(spark, data_dir)
+    summaries = TableSet(spark, fresh_root(spark, "summaries"))
+    activity.add_customer_days(tables["fact_sales"], tables, summaries)
+    return activity.active_customers(summaries.read(activity.SUMMARY), tables)

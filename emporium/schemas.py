@@ -206,21 +206,32 @@ WAREHOUSE_TABLES = (
     "fact_daily_sales",
 )
 
-# What new warehouse rows must satisfy: one row per natural key, names present, text
-# within its limits.  Keys of other tables are right by construction (inner joins).
+# What warehouse rows must satisfy: one row per natural key, text within its limits, and
+# every dimension key present.
 WAREHOUSE_SPECS: dict[str, TableSpec] = {
     "dim_category": TableSpec("dim_category", None, ("category_name",),
                               max_length={"category_name": 50, "category_group": 50}),
     "dim_subcategory": TableSpec("dim_subcategory", None, ("subcategory_name",),
-                                 max_length={"subcategory_name": 50}),
+                                 max_length={"subcategory_name": 50},
+                                 references=(("category_key", "dim_category", "category_key"),)),
     "dim_product": TableSpec("dim_product", None, ("product_id",),
-                             max_length={"product_name": 100}),
+                             max_length={"product_name": 100},
+                             references=(("subcategory_key", "dim_subcategory", "subcategory_key"),)),
     "dim_status": TableSpec("dim_status", None, ("status_code",),
                             max_length={"status_code": 30, "status_group": 50}),
-    "dim_time": TableSpec("dim_time", None, ("full_date",)),
+    "dim_time": TableSpec("dim_time", None, ("full_date",), max_length={"month_name": 20, "day_name": 20}),
     "dim_customer": TableSpec("dim_customer", None, ("customer_id",),
                               max_length={"full_name": 100, "email": 320, "phone": 30, "city": 50,
                                           "state": 50, "country": 50}),
-    "bridge_order_product": TableSpec("bridge_order_product", None, ("sale_id", "product_key")),
-    "fact_sales": TableSpec("fact_sales", None, ("sale_id", "product_key")),
+    "bridge_order_product": TableSpec("bridge_order_product", None, ("sale_id", "product_key"),
+                                      references=(("product_key", "dim_product", "product_key"),
+                                                  ("customer_key", "dim_customer", "customer_key"))),
+    "fact_sales": TableSpec("fact_sales", None, ("sale_id", "product_key"),
+                            references=(("product_key", "dim_product", "product_key"),
+                                        ("customer_key", "dim_customer", "customer_key"),
+                                        ("date_key", "dim_time", "date_key"),
+                                        ("status_key", "dim_status", "status_key"))),
+    "fact_daily_sales": TableSpec("fact_daily_sales", None, ("date_key", "category_key"),
+                                  references=(("date_key", "dim_time", "date_key"),
+                                              ("category_key", "dim_category", "category_key"))),
 }

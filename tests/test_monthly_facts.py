@@ -1,13 +1,23 @@
-"""Divided tables and the sales facts stored by month, on small made-up rows."""
+"""Divided tables, the sales facts stored by month and what is counted from them, on small made-up rows."""
 
 from __future__ import annotations
 
+import itertools
+import random
 import uuid
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from emporium import jobs
+from emporium.operators.quality import ConstraintViolation
+from emporium.plans import (
+    active_customers, baskets, monthly_facts, publish_gate, reports, sales_cube, store_load, warehouse as wh,
+)
 from emporium.session import work_path
 from emporium.sources.tables import TableSet
+from tests.test_loads_and_warehouse import _raw
 
 
 def _tables(spark) -> TableSet:
@@ -51,3 +61,132 @@ def test_an_undivided_table_has_no_parts(spark):
         tables.read("t", ["202601"])
     with pytest.raises(ValueError, match="undivided"):
         tables.begin().write_parts("t", spark.createDataFrame([(1, 2)], "month int, id long"), "month")
+
+
+def _shop(spark, paid: str = "no", status: str = "Shipped", late: tuple = ()) -> dict:
+    """Made-up store of three orders in two months; order 51 has the given paid flag and status."""
+    orders = [(50, "4/8/2026", "Shipped", 1, 1000, "TRUE"), (51, "4/8/2026", status, 2, 1000, paid),
+              (52, "5/1/2026", "Delivered", 2, 1000, "TRUE"), *late]
+    return store_load.store_tables(_raw(
+        spark,
+        product_category=[(1, "Clothing", None), (2, "Books", None)],
+        product_subcategory=[(10, 1, "Shirts"), (11, 2, "Novels")],
+        catalog_product=[(100, "P-1", "Shirt", "d", 10, 5, 10), (101, "P-2", "Novel", "d", 3, 5, 11)],
+        postal_address=[(1000, "home", "C", "S", "T", "01", "Line")],
+        shopper=[(1, "A", "B", "a@x", "1", 1000, "h"), (2, "C", "D", "c@x", "", None, "h")],
+        shop_order=orders,
+        order_line=[(o[0], p, 2, 3) for o in orders for p in (100, 101)],
+    ))
+
+
+def _warehouse(spark, *stores: dict) -> TableSet:
+    warehouse = _tables(spark)
+    for day, store in enumerate(stores, 1):
+        wh.run_etl(spark, store, warehouse, f"2026-06-{day:02d}")
+    return warehouse
+
+
+def _files(df) -> set[str]:
+    return {name.split("/data/")[1] for name in df.inputFiles()}
+
+
+def test_a_run_touches_only_the_months_of_its_lines(spark):
+    warehouse = _warehouse(spark, _shop(spark))
+    before = {name: _files(warehouse.read(name, ["202604"])) for name in monthly_facts.MONTHLY_FACTS}
+    store = _shop(spark, late=((53, "5/1/2026", "Shipped", 1, 1000, "no"),))
+    wh.run_etl(spark, store, warehouse, "2026-06-02")
+    for name, files in before.items():
+        assert _files(warehouse.read(name, ["202604"])) == files
+    daily = {r.category_key: r for r in warehouse.read("fact_daily_sales", ["202605"]).collect()}
+    assert [daily[k].total_orders for k in (1, 2)] == [2, 2] and daily[1].paid_revenue == 6
+    may = monthly_facts.tables_of_months(warehouse, ["202605"])
+    report = reports.olap_monthly_sales(may).collect()
+    assert [(r.year, r.month) for r in report] == [(2026, 5)]
+    assert all("sales_month=202605" in name for t in ("fact_sales", "fact_daily_sales") for name in may[t].inputFiles())
+
+
+def test_refresh_rewrites_changed_months_and_equals_a_new_build(spark):
+    warehouse = _warehouse(spark, _shop(spark))
+    old = {r.sale_id: r for r in warehouse.read("fact_sales").collect()}
+    may = _files(warehouse.read("fact_sales", ["202605"]))
+    store = _shop(spark, paid="TRUE", status="Delivered")
+    assert monthly_facts.refresh_order_state(store, warehouse, "2026-07-01") == ["202604"]
+    assert _files(warehouse.read("fact_sales", ["202605"])) == may
+    fresh = _warehouse(spark, store)
+    for name, key in (("fact_sales", "sales_key"), ("fact_daily_sales", "daily_sales_key")):
+        rows = lambda tables: sorted(map(tuple, tables.read(name).drop("last_updated").collect()))
+        assert rows(warehouse) == rows(fresh)
+    for row in warehouse.read("fact_sales").collect():
+        changed = row.sale_id == 51
+        assert str(row.last_updated) == ("2026-07-01" if changed else str(old[row.sale_id].last_updated))
+    version = warehouse.current_version()
+    assert monthly_facts.refresh_order_state(store, warehouse, "2026-07-02") == []
+    assert warehouse.current_version() == version
+
+
+def test_faults_stop_publishing_and_are_listed(spark):
+    warehouse, findings = _warehouse(spark, _shop(spark)), _tables(spark)
+    good, version = warehouse.tables(), warehouse.current_version()
+    staging = warehouse.begin()
+    customers, daily = good["dim_customer"], good["fact_daily_sales"]
+    staging.replace("dim_customer", customers.withColumn("email", F.when(F.col("customer_id") == 1, F.lit("x" * 321 + "  "))))
+    staging.replace("dim_product", good["dim_product"].where("product_id = 100"))
+    staging.replace("dim_status", good["dim_status"].withColumn("status_group", F.lit("g" * 50 + "  ")))
+    staging.write_parts("fact_daily_sales", wh.in_months(daily.union(daily), good["dim_time"]).where("sales_month = 202605"),
+                        "sales_month", replaced=["202605"])
+    with pytest.raises(ConstraintViolation, match="listed in"):
+        publish_gate.publish_checked(staging, findings)
+    assert warehouse.current_version() == version
+    found = {tuple(r) for r in findings.read("violations").collect()}
+    may = {f"{r.date_key}|{r.category_key}" for r in warehouse.read("fact_daily_sales", ["202605"]).collect()}
+    assert found == (
+        {("dim_customer", "email", "1", "too_long")}
+        | {("fact_daily_sales", "date_key,category_key", key, "repeated_key") for key in may}
+        | {(t, "product_key", f"{sale}|2", "unknown_reference") for t in ("bridge_order_product", "fact_sales") for sale in (50, 51, 52)}
+    )
+    staging = warehouse.begin()
+    staging.replace("dim_customer", customers)
+    publish_gate.publish_checked(staging, findings)
+    assert findings.read("violations").isEmpty() and warehouse.current_version() > version
+
+
+def test_summaries_of_two_runs_equal_those_of_one(spark):
+    first, second = _shop(spark), _shop(spark, late=((53, "4/8/2026", "Shipped", 1, 1000, "no"), (54, "4/20/2026", "Shipped", 1, 1000, "no")))
+    warehouse, grown = _warehouse(spark, first, second), _tables(spark)
+    tables = warehouse.tables()
+    fact = tables["fact_sales"]
+    for run in ("2026-06-01", "2026-06-02"):
+        active_customers.add_customer_days(fact.where(F.col("last_updated") == run), tables, grown)
+    whole = _tables(spark)
+    active_customers.add_customer_days(fact, tables, whole)
+    rows = lambda summaries: sorted(map(tuple, summaries.read(active_customers.SUMMARY).collect()))
+    assert rows(grown) == rows(whole)
+    counts = {(str(r.full_date), r.category_name): tuple(r)[2:] for r in active_customers.active_customers(grown.read("customer_days"), tables).collect()}
+    assert counts[("2026-04-08", None)] == (2, 2, 2) and counts[("2026-04-20", "Books")] == (1, 1, 2)
+    assert counts[("2026-05-07", None)] == (0, 1, 2) and counts[("2026-05-30", None)] == (0, 0, 1)
+    assert ("2026-05-31", None) not in counts
+
+
+@pytest.mark.parametrize("block", [200, 7])
+def test_pairs_equal_a_count_order_by_order(spark, block):
+    rng = random.Random(4)
+    orders = {i: rng.sample(range(1, 40), rng.choice([1, 2, 3, 5])) for i in range(150)} | {999: list(range(1, 61))}
+    bridge = spark.createDataFrame([(s, p * 10) for s, products in orders.items() for p in products], "sale_id long, product_key long")
+    products = spark.createDataFrame([(p * 10, p) for p in range(1, 61)], "product_key long, product_id long")
+    pairs = Counter(pair for held in orders.values() for pair in itertools.combinations(sorted(held), 2))
+    alone = Counter(p for held in orders.values() for p in held)
+    found = baskets.products_bought_together({"bridge_order_product": bridge, "dim_product": products}, block).collect()
+    assert {(r.product_a, r.product_b): r.orders_together for r in found} == pairs
+    for r in found:
+        assert (r.orders_a, r.orders_b) == (alone[r.product_a], alone[r.product_b])
+        assert r.lift == pytest.approx(r.orders_together * len(orders) / (r.orders_a * r.orders_b))
+
+
+def test_crossings_add_up_to_the_total(spark, small_dir):
+    cube = jobs.sales_cube(spark, small_dir).toPandas()
+    total = cube[cube[list(sales_cube.LEVELS)].isna().all(axis=1)].iloc[0]
+    depths = cube[["category_group", "category_name"]].notna().sum(axis=1) * 4 + cube[["year", "quarter", "month"]].notna().sum(axis=1)
+    assert depths.nunique() == 12
+    for _, level in cube.groupby(depths):
+        assert level.total_items_sold.sum() == total.total_items_sold and level.total_revenue.sum() == total.total_revenue
+        assert level.total_orders.max() <= total.total_orders <= level.total_orders.sum()
