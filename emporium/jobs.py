@@ -459,3 +459,11 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = TableSet(spark, fresh_root(spark, "summaries"))
     activity.add_customer_days(tables["fact_sales"], tables, summaries)
     return activity.active_customers(summaries.read(activity.SUMMARY), tables)
+
+
+def etl_with_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warehouse run per customer extract, each sale tied to the customer version of its load."""
+    return operations.etl_per_customer_extract(
+        spark, store_tables(spark, data_dir), read_extract(spark, data_dir, "shopper_snapshot"),
+        TableSet(spark, fresh_root(spark, "warehouse")), CALENDAR,
+    )

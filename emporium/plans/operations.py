@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.operators import scd2
 from emporium.operators.quality import union_all
 from emporium.plans import reports, store_load, warehouse as wh
 from emporium.schemas import STORE_TABLES, WAREHOUSE_TABLES
@@ -98,3 +99,38 @@ def nightly_refresh(
     rows += [("report", r.report_name, r.row_count) for r in report_counts.collect()]
     assert len(rows) == len(STORE_TABLES) + len(WAREHOUSE_TABLES) + 6 + len(PUBLISHED_REPORTS)
     return spark.createDataFrame(rows, "kind string, object_name string, row_count bigint")
+
+
+def etl_per_customer_extract(
+    spark: SparkSession,
+    store: Tables,
+    snapshots: DataFrame,
+    warehouse: TableSet,
+    calendar: tuple[str, str] = wh.DEFAULT_CALENDAR,
+) -> DataFrame:
+    """One warehouse run per dated customer extract, over the orders placed before it.
+
+    Each run first versions the customers of its extract, then adds the lines
+    whose customer has a version; a line keeps the version that was current
+    then.  Returns per run the customers added and changed, the lines added,
+    and how many of all lines lie on past versions.
+    """
+    attributes = scd2.snapshot_attributes(snapshots)
+    dates = [row.snapshot_date for row in snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    runs = []
+    for day in dates:
+        sales = store["sale"].where(F.col("ordered_at") < F.lit(day))
+        known = {**store, "sale": sales,
+                 "sale_products": store["sale_products"].join(sales.select("sale_id"), "sale_id", "left_semi")}
+        before = warehouse.row_counts().get("fact_sales", 0)
+        extract = attributes.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+        wh.run_etl(spark, known, warehouse, day.isoformat(), calendar, customers=extract)
+        past = warehouse.read("dim_customer").where(~F.col("is_current")).select("customer_key")
+        changed = warehouse.meta()
+        runs.append((
+            day, changed["customers_added"], changed["customers_changed"], warehouse.row_counts()["fact_sales"] - before,
+            warehouse.read("fact_sales").join(past, "customer_key", "left_semi").count(),
+        ))
+    return spark.createDataFrame(
+        runs, "as_of date, customers_added bigint, customers_updated bigint, lines_added bigint, lines_on_past_versions bigint"
+    )

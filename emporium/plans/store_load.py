@@ -242,9 +242,19 @@ def _constraint_counts(spec: TableSpec, df: DataFrame) -> DataFrame:
     ).select("c.*")
 
 
+def dangling_references(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = STORE_SPECS) -> list[str]:
+    """Findings for references of the given tables to rows that none of them has."""
+    findings = []
+    for name, df in tables.items():
+        for column, parent, parent_column in specs[name].references:
+            found = reference_violations(df, name, column, tables[parent], parent, parent_column).first()
+            if found.violations:
+                findings.append(f"{name}.{column} has {found.violations} dangling references")
+    return findings
+
+
 def constraint_findings(
-    tables: Mapping[str, DataFrame], verify_references: bool = False, details: str | None = None,
-    specs: Mapping[str, TableSpec] = STORE_SPECS,
+    tables: Mapping[str, DataFrame], details: str | None = None, specs: Mapping[str, TableSpec] = STORE_SPECS,
 ) -> list[str]:
     """Human-readable violations of `specs` by the given tables; empty when clean.
 
@@ -254,8 +264,7 @@ def constraint_findings(
     Keys, unique columns, NOT NULL columns and text limits are measured in
     one aggregation per table, all in one Spark job; repeated key values are
     looked up only for keys that turn out not to be unique.  References hold
-    by construction (every child was filtered against the stored parent);
-    `verify_references` checks them again.
+    by construction (every child was filtered against the stored parent).
     """
     counts = union_all([_constraint_counts(specs[name], df) for name, df in tables.items()]).collect()
     measured = {(row.table_name, row.check): row.value for row in counts}
@@ -277,13 +286,6 @@ def constraint_findings(
         elif kind == "too_long" and value:
             column, _, limit_text = detail.partition(":")
             findings.append(f"{table}.{column} has {value} values over {limit_text} characters")
-    if verify_references:
-        for name, df in tables.items():
-            for column, parent, parent_column in specs[name].references:
-                found = reference_violations(df, name, column, tables[parent], parent,
-                                             parent_column).first()
-                if found.violations:
-                    findings.append(f"{name}.{column} has {found.violations} dangling references")
     return findings
 
 
@@ -299,9 +301,10 @@ def load_store(
     Rows already in the store are skipped where the store has a natural key
     (category and subcategory names, public codes, emails, address links);
     everything else is inserted, so loading the same extracts twice repeats
-    ids and fails.  Each table's new rows are written as a new segment, the
-    constraints are checked over existing plus new rows, and only then is a
-    new version published.  Returns (table_name, row_count) of the published
+    ids and fails.  References may point to rows of earlier loads.  Each
+    table's new rows are written as a new segment and checked, together with
+    the stored rows whose primary key they repeat; only then is a new version
+    published.  Stored rows are otherwise not checked again.  Returns (table_name, row_count) of the published
     store.  `stop_after` names a table after whose write the run stops, as an
     interrupted run would.
     """
@@ -309,6 +312,7 @@ def load_store(
         name: (store.read(name) if name in store.table_names() else _empty(spark, name))
         for name in STORE_TABLES
     }
+    stored_rows = store.row_counts()
     staging = store.begin()
     written: dict[str, DataFrame] = {}
 
@@ -338,7 +342,17 @@ def load_store(
         written[name] = staging.read(name)
         if stop_after == name:
             raise PublishStopped(f"stopped after writing {name}")
-    findings = constraint_findings(written, verify_references, f"{store.root}/findings-{uuid.uuid4().hex}")
+    # Other unique columns are those by which new rows were skipped above.
+    checked = {}
+    for name in STORE_TABLES:
+        checked[name] = staging.read_segment(name)
+        if stored_rows.get(name):
+            key = list(STORE_SPECS[name].primary_key)
+            checked[name] = checked[name].unionByName(
+                existing[name].join(checked[name].select(*key), key, "left_semi"))
+    findings = constraint_findings(checked, details=f"{store.root}/findings-{uuid.uuid4().hex}")
+    if verify_references:
+        findings += dangling_references(written)
     if findings:
         raise ConstraintViolation("store not published: " + "; ".join(findings))
     manifest = staging.publish()

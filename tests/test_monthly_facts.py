@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
 import uuid
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from emporium import jobs
 from emporium.operators.quality import ConstraintViolation
 from emporium.plans import (
-    active_customers, baskets, monthly_facts, publish_gate, reports, sales_cube, store_load, warehouse as wh,
+    active_customers, baskets, monthly_facts, operations, publish_gate, reports, sales_cube, store_load, warehouse as wh,
 )
+from emporium.schemas import RAW_SCHEMAS
 from emporium.session import work_path
 from emporium.sources.tables import TableSet
 from tests.test_loads_and_warehouse import _raw
@@ -101,7 +103,7 @@ def test_a_run_touches_only_the_months_of_its_lines(spark):
     assert [daily[k].total_orders for k in (1, 2)] == [2, 2] and daily[1].paid_revenue == 6
     may = monthly_facts.tables_of_months(warehouse, ["202605"])
     report = reports.olap_monthly_sales(may).collect()
-    assert [(r.year, r.month) for r in report] == [(2026, 5)]
+    assert [(r.year, r.month_name.strip()) for r in report] == [(2026, "May")]
     assert all("sales_month=202605" in name for t in ("fact_sales", "fact_daily_sales") for name in may[t].inputFiles())
 
 
@@ -190,3 +192,19 @@ def test_crossings_add_up_to_the_total(spark, small_dir):
     for _, level in cube.groupby(depths):
         assert level.total_items_sold.sum() == total.total_items_sold and level.total_revenue.sum() == total.total_revenue
         assert level.total_orders.max() <= total.total_orders <= level.total_orders.sum()
+
+
+def test_sales_keep_the_customer_version_of_their_load(spark):
+    # made-up extracts: customer 1 moves, customer 2 is first seen in the second one
+    day = lambda text: dt.date.fromisoformat(text)
+    person = lambda date, i, town: (day(date), i, "A", "B", f"{i}@x", "1", town, "S", "C")
+    snapshots = spark.createDataFrame(
+        [person("2026-04-10", 1, "Old"), person("2026-05-10", 1, "New"), person("2026-05-10", 2, "T"), person("2026-05-10", 2, "T")],
+        RAW_SCHEMAS["shopper_snapshot"],
+    )
+    warehouse = _tables(spark)
+    store = _shop(spark, late=((53, "5/9/2026", "Shipped", 1, 1000, "no"), (54, "5/10/2026", "Shipped", 1, 1000, "no")))
+    runs = operations.etl_per_customer_extract(spark, store, snapshots, warehouse).collect()
+    assert [tuple(r) for r in runs] == [(day("2026-04-10"), 1, 0, 2, 0), (day("2026-05-10"), 1, 1, 6, 2)]
+    towns = warehouse.read("fact_sales").join(warehouse.read("dim_customer"), "customer_key").select("sale_id", "city").distinct()
+    assert sorted(map(tuple, towns.collect())) == [(50, "Old"), (51, "T"), (52, "T"), (53, "New")]
