@@ -150,8 +150,8 @@ def _merged_runs(table: pa.Table, min_count: int) -> pa.Table:
     ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 10).astype(np.int64) + 1
     offsets = np.concatenate([[0], ends])
     lines = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-    spaces = np.concatenate([[0], np.cumsum(np.frombuffer(text, np.uint8) == 32)])
-    n_words = int(counts[spaces[offsets[1:]] == spaces[offsets[:-1]]].sum())
+    spaces = np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 32), offsets)
+    n_words = int(counts[spaces[1:] == spaces[:-1]].sum())
     sums = pa.table({"line": lines, "n": counts}).group_by("line", use_threads=False).aggregate([("n", "sum")])
     sums = sums.filter(pc.greater_equal(sums["n_sum"], min_count))
     phrases = [line[:-1].decode() for line in sums["line"].to_pylist()]
