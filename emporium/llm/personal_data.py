@@ -18,6 +18,8 @@ over what they have read; an empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,37 +37,110 @@ VALUE = r"""(?<![^\s="':;,<>()\[\]{}])(?=[^\s="':;,<>()\[\]{}]{6})[^\s="':;,<>()
 PATTERN = r"(?<![\p{L}0-9])[0-9]*+\p{L}[\p{L}0-9]*+[^\p{L}\s]*+\s*+[^\p{L}\s]*+\s*+[^\p{L}\s]*+$"
 SECRET_SEED = r"^(?=.*[a-f])(?=.*[0-9])[0-9a-f]{16,64}$"
 CONTEXT = 48
+BLOCK = 128
+PIECE = 4096
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
-def located(text: Column, expression: str) -> Column:
-    """Every match with its start, end (characters from 0) and the text right before it, earlier matches included."""
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each number, it and all before it added up.
+
+    An aggregate copies its state at every step, so no state holds a list: whole
+    blocks are added up first, and each number adds those before it in its block.
+    """
+
+    def added(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), add)
+
+    def spread(numbers: Column, before: Column) -> Column:
+        def until(n: Column, i: Column) -> Column:
+            block = F.floor(i / BLOCK).cast("int")
+            return add(F.get(before, block), added(F.slice(numbers, block * BLOCK + 1, i % BLOCK + 1)))
+
+        return F.transform(numbers, until)
+
+    def before_each(blocks: Column) -> Column:
+        return F.transform(blocks, lambda _, i: added(F.slice(blocks, 1, i)))
+
+    return _bound(numbers, lambda numbers: _bound(
+        _bound(F.transform(_blocks(numbers, BLOCK), added), before_each), lambda before: spread(numbers, before)
+    ))
+
+
+def _blocks(items: Column, size: int) -> Column:
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / size).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(items, b * size + 1, size))
+
+
+def located(text: Column, expression: str, with_context: bool = False) -> Column:
+    """Every match with its start and end (characters from 0).
+
+    `before` is the text right before it, earlier matches included, if wanted;
+    matches must then have six characters or more.
+    """
     steps = F.filter(
         F.zip_with(
             F.split(text, expression, -1),
             F.regexp_extract_all(text, F.lit(expression), F.lit(0)),
-            lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")),
+            lambda gap, value: F.struct(
+                (F.length(gap) + F.length(value)).alias("length"),
+                value.alias("value"),
+                F.right(gap, F.lit(CONTEXT)).alias("gap"),
+            ),
         ),
         lambda s: s["value"].isNotNull(),
     )
-    return F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPAN).alias("found")),
-        lambda seen, s: F.struct(
-            (seen["at"] + F.length(s["gap"]) + F.length(s["value"])).alias("at"),
-            F.right(F.concat(seen["tail"], s["gap"], s["value"]), F.lit(CONTEXT)).alias("tail"),
-            F.array_append(
-                seen["found"],
-                F.struct(
-                    (seen["at"] + F.length(s["gap"])).alias("start"),
-                    (seen["at"] + F.length(s["gap"]) + F.length(s["value"])).alias("end"),
-                    s["value"].alias("value"),
-                    F.right(F.concat(seen["tail"], s["gap"]), F.lit(CONTEXT)).alias("before"),
-                ),
-            ).alias("found"),
-        ),
-        lambda seen: seen["found"],
-    )
+
+    def spans(steps: Column, ends: Column) -> Column:
+        def span(s: Column, i: Column) -> Column:
+            end = F.get(ends, i)
+            earlier = F.slice(steps, F.greatest(i - CONTEXT // 6 + 1, F.lit(1)), F.least(i, F.lit(CONTEXT // 6)))
+            context = F.concat(F.array_join(F.transform(earlier, lambda e: F.concat(e["gap"], e["value"])), ""), s["gap"])
+            return F.struct(
+                (end - F.length(s["value"])).alias("start"), end.alias("end"), s["value"].alias("value"),
+                (F.right(context, F.lit(CONTEXT)) if with_context else F.lit("")).alias("before"),
+            )
+
+        return F.transform(steps, span)
+
+    return _bound(steps, lambda steps: _bound(
+        _running(F.transform(steps, lambda s: s["length"]), lambda x, y: x + y), lambda ends: spans(steps, ends)
+    ))
+
+
+def with_base_kinds(values: Column, base: Column) -> Column:
+    """Each value with the kind of the first base span it overlaps, null for none.
+
+    A block of neighbouring values looks only at the base spans around it, which
+    are taken from those around a larger block.
+    """
+
+    def overlaps(b: Column, start: Column, end: Column) -> Column:
+        return (b["start"] < end) & (b["end"] > start)
+
+    def marked(block: Column, near: Column) -> Column:
+        return F.transform(block, lambda v: F.struct(
+            *(v[n].alias(n) for n in ("start", "end", "value", "before")),
+            F.get(F.filter(near, lambda b: overlaps(b, v["start"], v["end"])), F.lit(0))["kind"].alias("base_kind"),
+        ))
+
+    def around(block: Column, base: Column) -> Column:
+        start, end = F.get(block, F.lit(0))["start"], F.get(block, F.size(block) - 1)["end"]
+        return _bound(F.struct(start.alias("start"), end.alias("end")), lambda r: F.filter(
+            base, lambda b: overlaps(b, r["start"], r["end"])
+        ))
+
+    def by_block(values: Column, base: Column, size: int, use: Callable[[Column, Column], Column]) -> Column:
+        return F.flatten(F.transform(
+            _blocks(values, size), lambda block: _bound(around(block, base), lambda near: use(block, near))
+        ))
+
+    return by_block(values, base, 32 * BLOCK, lambda some, near: by_block(some, near, BLOCK, marked))
 
 
 def _digits(value: Column) -> Column:
@@ -153,20 +228,19 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             "doc_id",
             F.xxhash64("text").alias("text_key"),
             _base_spans(F.col("text"), F.col("with_digit")).alias("base"),
-            F.when(F.col("with_digit"), located(F.col("text"), VALUE)).alias("values"),
+            F.when(F.col("with_digit"), located(F.col("text"), VALUE, with_context=True)).alias("values"),
         )
+        .withColumn("values", with_base_kinds(F.col("values"), F.col("base")))
         .withColumn("row", F.monotonically_increasing_id())
     )
     read = settled(read)
-    candidates = read.select("row", "base", F.explode("values").alias("v")).select(
+    candidates = read.select("row", F.explode("values").alias("v")).select(
         "row",
         F.col("v.start").alias("start"),
         F.col("v.end").alias("end"),
         F.col("v.value").alias("value"),
         F.lower(F.regexp_extract("v.before", PATTERN, 0)).alias("pattern"),
-        F.get(F.filter("base", lambda b: (b["start"] < F.col("v.end")) & (b["end"] > F.col("v.start"))), F.lit(0))[
-            "kind"
-        ].alias("base_kind"),
+        F.col("v.base_kind").alias("base_kind"),
     ).where("pattern != ''")
     kind = F.coalesce("base_kind", F.when(F.col("value").rlike(SECRET_SEED), F.lit("secret")))
     patterns = confident_patterns(candidates.select("pattern", "value", kind.alias("kind")))
@@ -192,19 +266,24 @@ def spans_text(spans: str) -> Column:
 
 def redacted(text: Column, spans: Column) -> Column:
     """`text` with each run of spans replaced by its first kind in capitals, such as [EMAIL]."""
-    walked = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("kept")),
-        lambda seen, s: F.struct(
-            F.greatest(seen["at"], s["end"]).alias("at"),
-            F.when(
-                (s["start"] >= seen["at"]),
-                F.concat(
-                    seen["kept"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]),
-                    F.lit("["), F.upper(s["kind"]), F.lit("]"),
-                ),
-            ).otherwise(seen["kept"]).alias("kept"),
-        ),
-        lambda seen: F.concat(seen["kept"], F.substring(text, seen["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, walked).otherwise(text)
+
+
+    def cut(pieces: Column, reached: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            """Characters from `start` to `end`, taken from the pieces they lie in."""
+            first = F.floor(start / PIECE).cast("int")
+            some = F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1)
+            return F.substring(F.array_join(some, ""), start - first * PIECE + 1, end - start)
+
+        def replaced(s: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            name = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            return F.when(s["start"] >= at, F.concat(between(at, s["start"]), name)).otherwise("")
+
+        rest = between(F.get(reached, F.size(reached) - 1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, replaced), ""), rest)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    reached = _running(F.transform(spans, lambda s: s["end"]), lambda x, y: F.greatest(x, y))
+    hidden = _bound(pieces, lambda pieces: _bound(reached, lambda reached: cut(pieces, reached)))
+    return F.when(F.size(spans) > 0, hidden).otherwise(text)
