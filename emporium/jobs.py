@@ -18,7 +18,7 @@ from emporium.operators import scd2
 from emporium.operators.quality import ConstraintViolation, unique_violations
 from emporium.plans import (
     active_customers as activity, analysis, approximate, baskets, monthly_facts, operations, raw_checks, reports,
-    sales_cube as cube, store_load, warehouse as wh,
+    sales_cube as cube, stock, store_load, warehouse as wh,
 )
 from emporium.schemas import STORE_SPECS
 from emporium.session import work_path
@@ -453,6 +453,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(warehouse_tables(spark, data_dir))
 
 
+def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every line of a waiting order gets of its product's stock."""
+    return stock.allocate_stock(spark, store_tables(spark, data_dir))
+
+
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers active per day, week and month, counted from stored daily summaries."""
     tables = warehouse_tables(spark, data_dir)

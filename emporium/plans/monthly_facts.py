@@ -45,6 +45,12 @@ def stored_months(warehouse: TableSet) -> DataFrame:
     ])
 
 
+def months_of(lines: DataFrame, dim_time: DataFrame) -> list[str]:
+    """Months, such as '202612', that hold a line with its date_key; at most one row per month is collected."""
+    months = lines.join(F.broadcast(month_parts(dim_time)), "date_key").select("sales_month").distinct()
+    return sorted(str(row.sales_month) for row in months.collect())
+
+
 def changed_lines(store: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Keys of the fact rows whose order has another status or paid flag now, with both."""
     status = resolved_status(store["sale"], store["status_update"], tables["dim_status"])
@@ -69,11 +75,7 @@ def refresh_order_state(store: Mapping[str, DataFrame], warehouse: TableSet, as_
     """
     tables = warehouse.tables()
     changed = changed_lines(store, tables).checkpoint()
-    months_of = lambda lines: [
-        str(row.sales_month)  # at most one row per calendar month
-        for row in lines.join(F.broadcast(month_parts(tables["dim_time"])), "date_key").select("sales_month").distinct().collect()
-    ]
-    months = months_of(changed)
+    months = months_of(changed, tables["dim_time"])
     if not months:
         return []
     fact = warehouse.read("fact_sales", months)
@@ -91,15 +93,15 @@ def refresh_order_state(store: Mapping[str, DataFrame], warehouse: TableSet, as_
     staging = warehouse.begin()
     staging.write_parts("fact_sales", in_months(updated, tables["dim_time"]), "sales_month", replaced=months)
     repaid = changed.where("repaid")
-    paid_months = months_of(repaid)
+    paid_months = months_of(repaid, tables["dim_time"])
     if paid_months:
         daily = daily_table(
             staging.read("fact_sales", paid_months), repaid, tables["dim_product"], tables["dim_subcategory"],
-            warehouse.read("fact_daily_sales", paid_months), as_of, warehouse.row_counts()["fact_daily_sales"],
+            warehouse.read("fact_daily_sales", paid_months), as_of, warehouse.keys_used()["fact_daily_sales"],
         )
         staging.write_parts("fact_daily_sales", in_months(daily, tables["dim_time"]), "sales_month", replaced=paid_months)
     staging.publish()
-    return sorted(months)
+    return months
 
 
 # Reference SQL (DuckDB, over the raw extracts).

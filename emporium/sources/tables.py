@@ -46,13 +46,14 @@ class _Entry:
     schema: str
     partitioned: bool = False
     parts: dict[str, dict] | None = None  # of a divided table: each part's `paths` and `rows`
+    retired: int = 0  # keys of rows that were deleted since
 
 
 def _entry_of(raw: dict) -> _Entry:
     parts = raw.get("parts")
     return _Entry(list(raw["paths"]), raw["rows"], raw["schema"], raw.get("partitioned", False),
                   {name: {"paths": list(p["paths"]), "rows": p["rows"]} for name, p in parts.items()}
-                  if parts is not None else None)
+                  if parts is not None else None, raw.get("retired", 0))
 
 
 def _read(spark: SparkSession, entry: _Entry, parts: Collection[str] | None = None) -> DataFrame:
@@ -120,6 +121,12 @@ class TableSet:
             return {}
         return {name: entry["rows"] for name, entry in current["tables"].items()}
 
+    def keys_used(self) -> dict[str, int]:
+        """The largest key of every table whose rows are numbered from 1, deleted rows included."""
+        current = self.manifest()
+        entries = current["tables"] if current else {}
+        return {name: entry["rows"] + entry.get("retired", 0) for name, entry in entries.items()}
+
     def _entry(self, name: str) -> _Entry:
         current = self.manifest()
         if not current or name not in current["tables"]:
@@ -172,7 +179,7 @@ class Staging:
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Write the whole table anew; returns its row count."""
         path, rows = self._write(name, df, partition_by)
-        self.entries[name] = _Entry([path], rows, df.schema.json(), bool(partition_by))
+        self.entries[name] = _Entry([path], rows, df.schema.json(), bool(partition_by), retired=self._retired(name))
         return rows
 
     def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
@@ -182,7 +189,7 @@ class Staging:
         paths = (previous.paths if previous else []) + ([path] if rows else [])
         total = (previous.rows if previous else 0) + rows
         partitioned = bool(partition_by) or bool(previous and previous.partitioned)
-        self.entries[name] = _Entry(paths, total, df.schema.json(), partitioned)
+        self.entries[name] = _Entry(paths, total, df.schema.json(), partitioned, retired=self._retired(name))
         return total
 
     def write_parts(self, name: str, df: DataFrame, part: str, replaced: Collection[str] = ()) -> int:
@@ -204,9 +211,21 @@ class Staging:
             parts[str(value)] = {"paths": [*held["paths"], f"{path}/{part}={value}"], "rows": held["rows"] + rows}
         rows = sum(held["rows"] for held in parts.values())
         self.entries[name] = _Entry([p for _, held in sorted(parts.items()) for p in held["paths"]], rows,
-                                    df.drop(part).schema.json(), parts=parts)
+                                    df.drop(part).schema.json(), parts=parts, retired=self._retired(name))
         return rows
 
+    def adopt(self, other: TableSet) -> None:
+        """Take over the published tables of another set as they are; their files stay where they lie."""
+        self.entries |= {name: other._entry(name) for name in other.table_names()}
+
+    def retire_keys(self, name: str, deleted: int) -> None:
+        """Note that a table this run wrote lost rows, so that no later row gets their keys."""
+        self.entries[name].retired += deleted
+
+    def _retired(self, name: str) -> int:
+        previous = self._base_entry(name)
+        return previous.retired if previous else 0
+
     def written_parts(self, name: str) -> list[str]:
         """Parts that got rows from this run."""
         folder = self._folder(name)
