@@ -1,12 +1,15 @@
-"""Store reports on nine made-up orders, against figures worked out by hand, row order included."""
+"""All reports on nine made-up orders, against figures worked out by hand, row order included."""
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 import pytest
 
-from emporium.plans import reports, store_load
+from emporium.plans import reports, store_load, warehouse as wh
+from emporium.session import work_path
+from emporium.sources.tables import TableSet
 from tests.test_loads_and_warehouse import _raw
 
 CATEGORIES = ["Electronics", "Clothing", "Home & Kitchen", "Books", "Toys"]
@@ -22,6 +25,14 @@ ORDERS = {
     8: ("10/1/2026", 9, "F", "Delivered", {2: (1, "49.99")}),
     9: ("12/16/2026", 8, "T", "Delivered", {3: (1, "89.99")}),
 }
+# sale: status entries as logged; the latest date decides, not the last entry
+LOG = {
+    1: [("Cancelled", "1/15/2026"), ("Processing", "3/10/2026"), ("Shipped", "11/17/2026"), ("Delivered", "4/8/2026")],
+    2: [("Cancelled", "1/19/2026"), ("Processing", "9/29/2026"), ("Shipped", "7/13/2026")],
+    3: [("Processing", "10/1/2026")],
+    4: [("Cancelled", "12/16/2026"), ("Cancelled", "1/15/2026"), ("Shipped", "3/10/2026"), ("Delivered", "11/17/2026")],
+    5: [("Processing", "4/8/2026")],
+}
 EXPECTED = {
     reports.oltp_sales_by_category: (["category_name", "order_count", "items_sold", "total_revenue", "avg_order_value"], [
         ("Clothing", 3, 5, "389.95", "129.98"), ("Books", 2, 5, "349.95", "174.98"), ("Toys", 2, 4, "309.96", "154.98"),
@@ -45,6 +56,60 @@ EXPECTED = {
     ]),
 }
 
+PRODUCTS = [
+    ("Product 3", "Clothing", "329.97", 3, 3), ("Product 8", "Books", "269.97", 3, 2), ("Product 9", "Toys", "229.97", 3, 2),
+    ("Product 6", "Home & Kitchen", "149.98", 2, 2), ("Product 1", "Electronics", "89.98", 2, 2),
+    ("Product 10", "Toys", "79.99", 1, 1), ("Product 7", "Books", "79.98", 2, 1), ("Product 5", "Home & Kitchen", "69.98", 2, 2),
+    ("Product 4", "Clothing", "59.98", 2, 1), ("Product 2", "Electronics", "49.99", 1, 1),
+]
+SPENDERS = [
+    ("A B5", 1, "429.95", "107.49"), ("A B3", 1, "259.97", "129.99"), ("A B6", 1, "239.97", "119.99"),
+    ("A B1", 1, "199.95", "49.99"), ("A B8", 1, "89.99", "89.99"), ("A B4", 1, "59.99", "59.99"),
+    ("A B2", 1, "49.99", "49.99"), ("A B9", 1, "49.99", "49.99"), ("A B7", 1, "29.99", "29.99"),
+]
+WAREHOUSE_EXPECTED = {
+    reports.olap_sales_by_category: (
+        ["category_name", "category_group", "total_orders", "total_items_sold", "total_revenue", "paid_percentage"], [
+            ("Clothing", "Fashion", 3, 5, "389.95", "100.00"), ("Books", "Media", 2, 5, "349.95", "37.14"),
+            ("Toys", "Entertainment", 2, 4, "309.96", "35.48"), ("Home & Kitchen", "Home", 4, 4, "219.96", "40.91"),
+            ("Electronics", "Technology", 3, 3, "139.97", "64.29"),
+        ]),
+    reports.agg_sales_by_category: (["category_name", "avg_order_value", "paid_revenue"], [
+        ("Clothing", "114.99", "389.95"), ("Books", "142.49", "129.97"), ("Toys", "127.49", "109.98"),
+        ("Home & Kitchen", "54.99", "89.99"), ("Electronics", "46.66", "89.98"),
+    ]),
+    reports.olap_monthly_sales: (["total_orders", "total_items_sold", "total_revenue", "avg_order_value", "paid_revenue"], [
+        (1, 1, "89.99", "89.99", "89.99"), (3, 5, "429.95", "121.66", "429.95"), (1, 1, "49.99", "49.99", "0"),
+        (2, 3, "239.97", "119.99", "0"), (1, 1, "29.99", "29.99", "29.99"), (1, 1, "59.99", "59.99", "59.99"),
+        (1, 1, "49.99", "49.99", "0"), (4, 8, "459.92", "89.99", "199.95"),
+    ]),
+    reports.agg_sales_by_month: (["year", "month", "total_orders", "avg_order_value"], [
+        (2026, 12, 1, "89.99"), (2026, 11, 3, "121.66"), (2026, 10, 1, "49.99"), (2026, 9, 2, "119.99"),
+        (2026, 7, 1, "29.99"), (2026, 4, 1, "59.99"), (2026, 3, 1, "49.99"), (2026, 1, 4, "89.99"),
+    ]),
+    reports.olap_status_stats: (["status_code", "total_orders", "total_revenue", "avg_order_value", "paid_percentage"], [
+        ("Processing", 3, "739.91", "105.70", "58.11"), ("Delivered", 3, "379.95", "94.99", "23.68"),
+        ("Shipped", 2, "229.94", "45.99", "100.00"), ("Cancelled", 1, "59.99", "59.99", "100.00"),
+    ]),
+    reports.agg_status_statistics: (["status_code", "total_orders", "total_revenue", "avg_order_value"], [
+        ("Delivered", 3, "379.95", "94.99"), ("Processing", 3, "739.91", "105.70"),
+        ("Shipped", 2, "229.94", "45.99"), ("Cancelled", 1, "59.99", "59.99"),
+    ]),
+    reports.olap_quarterly_paid: (["year", "quarter", "total_revenue", "paid_revenue", "paid_percent"], [
+        (2026, 4, "569.93", "519.94", "91.23"), (2026, 3, "269.96", "29.99", "11.11"),
+        (2026, 2, "59.99", "59.99", "100.00"), (2026, 1, "509.91", "199.95", "39.21"),
+    ]),
+    reports.olap_top_products: (
+        ["product_name", "category_name", "total_revenue", "total_items_sold", "number_of_orders"], PRODUCTS),
+    reports.agg_top_products: (
+        ["product_name", "category_name", "total_revenue", "total_items_sold", "number_of_orders"], PRODUCTS),
+    reports.olap_top_customers: (["full_name", "total_orders", "total_spent", "avg_order_value"], SPENDERS),
+    reports.agg_customer_statistics: (["full_name", "total_orders", "total_spent", "avg_order_value"], SPENDERS),
+    reports.agg_dashboard: (
+        ["total_orders", "total_items_sold", "total_revenue", "avg_order_value", "unique_customers", "products_sold",
+         "paid_orders", "paid_percentage"], [(9, 21, "1409.79", "82.93", 9, 10, 5, "57.45")]),
+}
+
 
 @pytest.fixture(scope="module")
 def store(spark):
@@ -58,12 +123,30 @@ def store(spark):
         shop_order=[(n, day, status, who, 1, paid) for n, (day, who, paid, status, _) in ORDERS.items()],
         order_line=[(n, product, amount, Decimal(price))
                     for n, order in ORDERS.items() for product, (amount, price) in order[4].items()],
+        status_log=[(10 * n + i, n, *entry) for n, entries in LOG.items() for i, entry in enumerate(entries)],
     ))
 
 
+@pytest.fixture(scope="module")
+def warehouse(spark, store):
+    tables = TableSet(spark, work_path(spark, f"example-{uuid.uuid4().hex}"))
+    counts = {r.table_name: r.row_count for r in wh.run_etl(spark, store, tables, "2027-01-01").collect()}
+    assert counts == {"dim_category": 5, "dim_subcategory": 10, "dim_product": 10, "dim_status": 5, "dim_time": 1095,
+                      "dim_customer": 9, "bridge_order_product": 17, "fact_sales": 17, "fact_daily_sales": 14}
+    return tables.tables()
+
+
+def _exact(rows) -> list[tuple]:
+    return [tuple(Decimal(v) if v[:1].isdigit() else v for v in map(str, row)) for row in rows]
+
+
 @pytest.mark.parametrize("report", EXPECTED, ids=lambda r: r.__name__)
 def test_store_reports(store, report):
     columns, expected = EXPECTED[report]
-    rows = [tuple(row) for row in report(store).select(*columns).collect()]
-    exact = [tuple(Decimal(v) if v[:1].isdigit() else v for v in map(str, row)) for row in rows]
-    assert exact == [tuple(Decimal(v) if v[:1].isdigit() else v for v in map(str, row)) for row in expected]
+    assert _exact(report(store).select(*columns).collect()) == _exact(expected)
+
+
+@pytest.mark.parametrize("report", WAREHOUSE_EXPECTED, ids=lambda r: r.__name__)
+def test_warehouse_reports(warehouse, report):
+    columns, expected = WAREHOUSE_EXPECTED[report]
+    assert _exact(report(warehouse).select(*columns).collect()) == _exact(expected)
