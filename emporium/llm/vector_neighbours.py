@@ -12,6 +12,11 @@ tiles of bounded size, each some vectors at home against some of all vectors
 there, and a tile reports a link count and a component per vector, never its
 pairs.
 
+More pivots mean smaller cells but more copies at their borders.  Comparing within
+cells grows with the square of a label's size, copying only with the size, so
+the number of pivots that costs least rises with the table.  It is estimated from a
+sample of `SAMPLE` vectors; the links found are the same whatever it is.
+
 Nulls and odd input: a vector that is null, empty or zero, or holds a null or
 non-finite component, links with nothing, nor does one without a label;
 vectors of different length never link; repeated rows are vectors of their own.
@@ -28,9 +33,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
-from emporium.llm.storage import settled
+from emporium.llm.storage import bounded_sample, settled
 
-PIVOTS = 8
+PIVOTS = (8, 16, 32, 64, 128, 256, 512, 1024)
+SAMPLE = 4096
+PLACED_AT_ONCE = 1 << 20  # distances to pivots held at a time
+SLACK = 1e-7  # for rounding in distances; it only adds copies
 HOME_TILE, TILE = 1024, 8192
 _CELL = "label_key string, width int, cell int, vector_id bigint, copies bigint, vector binary, home boolean"
 
@@ -69,44 +77,76 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     ).mapInArrow(convert, "vec_id bigint, label_key string, vector binary")
 
 
-def _placed(distinct: DataFrame, radius: float, pivots: int) -> DataFrame:
+def _cells(x: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of every unit vector, and a mask of all cells where it may have neighbours."""
+    squares = (pivots**2).sum(axis=1)
+    to_pivot = np.sqrt(np.maximum(1 + squares - 2 * x @ pivots.T, 0))
+    home = to_pivot.argmin(axis=1)
+    nearest = to_pivot[np.arange(len(x)), home][:, None]
+    between = np.sqrt(np.maximum(squares[:, None] + squares - 2 * pivots @ pivots.T, 0))[home]
+    near = to_pivot - nearest <= 2 * radius + SLACK
+    near &= to_pivot**2 - nearest**2 <= 2 * between * (radius + SLACK) + SLACK
+    near[np.arange(len(x)), home] = True
+    return home, near
+
+
+def cheapest_pivots(
+    sample: np.ndarray, radius: float, rows: float, squared_rows: float, home_tile: int = HOME_TILE, tile: int = TILE
+) -> int:
+    """How many of the first vectors of `sample` to take as pivots, so that tiles get the fewest rows.
+
+    `rows` counts all vectors and `squared_rows` adds up the squares of the
+    labels' sizes.  Shares of the cells are measured on the second half of the sample.
+    """
+    probes, best = sample[len(sample) // 2 :], (np.inf, PIVOTS[0])
+    for count in PIVOTS:
+        if count > PIVOTS[0] and count > len(sample) // 2:
+            break
+        home, near = _cells(probes, sample[:count], radius)
+        at_home = np.bincount(home, minlength=near.shape[1]) / len(probes)
+        present = near.mean(axis=0)
+        cost = rows * (1 + present.sum()) + squared_rows * (at_home @ present) * (1 / home_tile + 1 / tile)
+        best = min(best, (cost, count))
+    return best[1]
+
+
+def _placed(distinct: DataFrame, radius: float, pivots: int | None, home_tile: int, tile: int) -> DataFrame:
     """Every distinct vector in its home cell and in the cells where it may have neighbours."""
-    chosen: dict[int, list[bytes]] = {}
-    sample = distinct.orderBy(F.xxhash64("vector"), "vector_id").limit(8 * pivots).select("vector").collect()
-    for row in sample:
-        same = chosen.setdefault(len(row.vector), [])
-        if len(same) < pivots:
-            same.append(bytes(row.vector))
+    by_width: dict[int, dict[bytes, None]] = {}
+    for row in bounded_sample(distinct.select("vector"), "vector", SAMPLE).collect():
+        by_width.setdefault(len(row.vector), {})[bytes(row.vector)] = None
+    sizes = distinct.groupBy("label_key", F.length("vector").alias("width")).agg(F.count("*").cast("double").alias("n"))
+    totals = {r.width: r for r in sizes.groupBy("width").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+              .where(F.col("width").isin(list(by_width))).collect()}
+    chosen = {}
+    for width, vectors in by_width.items():
+        sample = np.frombuffer(b"".join(vectors), np.float64).reshape(len(vectors), -1)
+        count = pivots or cheapest_pivots(sample, radius, totals[width].rows, totals[width].squares, home_tile, tile)
+        chosen[width] = sample[:count].copy()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = pc.binary_length(batch.column("vector")).to_numpy(zero_copy_only=False)
             for width in np.unique(widths):
                 rows = np.flatnonzero(widths == width)
-                part = batch.take(pa.array(rows))
-                x = _matrix(part.column("vector"))
-                p = np.frombuffer(b"".join(chosen.get(int(width)) or [x[0].tobytes()]), np.float64).reshape(-1, x.shape[1])
-                p = p if int(width) in chosen else np.zeros((1, x.shape[1]))
-                to_pivot = np.sqrt(np.maximum(1 + (p**2).sum(axis=1) - 2 * x @ p.T, 0))
-                home = to_pivot.argmin(axis=1)
-                nearest = to_pivot[np.arange(len(x)), home][:, None]
-                between = np.sqrt(((p[:, None] - p[None]) ** 2).sum(axis=2))[home]
-                near = to_pivot - nearest <= 2 * radius + 1e-9
-                near &= to_pivot**2 - nearest**2 <= 2 * between * (radius + 1e-9) + 1e-9
-                row, cell = np.nonzero(near)
-                part = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("label_key"),
-                        pa.array(np.full(len(row), width, np.int32)),
-                        pa.array(cell.astype(np.int32)),
-                        part.column("vector_id"),
-                        part.column("copies"),
-                        part.column("vector"),
-                        pa.array(home[row] == cell),
-                    ],
-                    ["label_key", "width", "cell", "vector_id", "copies", "vector", "home"],
-                )
+                p = chosen.get(int(width), np.zeros((1, int(width) // 8)))  # a rare width is one cell
+                for start in range(0, len(rows), max(PLACED_AT_ONCE // len(p), 1)):
+                    part = batch.take(pa.array(rows[start : start + max(PLACED_AT_ONCE // len(p), 1)]))
+                    home, near = _cells(_matrix(part.column("vector")), p, radius)
+                    row, cell = np.nonzero(near)
+                    part = part.take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column("label_key"),
+                            pa.array(np.full(len(row), width, np.int32)),
+                            pa.array(cell.astype(np.int32)),
+                            part.column("vector_id"),
+                            part.column("copies"),
+                            part.column("vector"),
+                            pa.array(home[row] == cell),
+                        ],
+                        ["label_key", "width", "cell", "vector_id", "copies", "vector", "home"],
+                    )
 
     return distinct.select("label_key", "vector_id", "copies", "vector").mapInArrow(place, _CELL)
 
@@ -167,7 +207,7 @@ def _tiles(placed: DataFrame, home_tile: int, tile: int) -> DataFrame:
 def vector_links(
     vectors: DataFrame,
     min_cosine: float = 0.98,
-    pivots: int = PIVOTS,
+    pivots: int | None = None,
     home_tile: int = HOME_TILE,
     tile: int = TILE,
 ) -> DataFrame:
@@ -176,7 +216,7 @@ def vector_links(
     Vectors of equal label are linked if their cosine, in double precision, is
     at least `min_cosine`.  `n_links` counts the other vectors linked directly;
     `component_id` is the smallest vec_id reachable, itself included; `kept`
-    marks that vector.
+    marks that vector.  `pivots` sets a number of pivots instead of the estimated one.
     """
     marked = settled(unit_vectors(vectors))
     distinct = settled(
@@ -184,7 +224,7 @@ def vector_links(
         .groupBy("label_key", "vector")
         .agg(F.min("vec_id").alias("vector_id"), F.count("*").alias("copies"))
     )
-    placed = _placed(distinct, float(np.sqrt(2 - 2 * min_cosine)), pivots)
+    placed = _placed(distinct, float(np.sqrt(2 - 2 * min_cosine)), pivots, home_tile, tile)
     found = settled(
         _tiles(placed, home_tile, tile)
         .groupBy("label_key", "width", "cell", "one", "other")

@@ -9,7 +9,7 @@ import numpy as np
 
 from emporium.llm.components import connected_components
 from emporium.llm.simhash import close_pairs, covering_masks, fingerprint, near_duplicates
-from emporium.llm.vector_neighbours import vector_links
+from emporium.llm.vector_neighbours import PIVOTS, cheapest_pivots, vector_links
 
 
 class Groups:
@@ -46,6 +46,7 @@ def test_vectors_link_as_in_a_comparison_of_all_pairs(spark):
     rows += [(2000 + i, v, 0) for i, v in enumerate(odd)] + [(3000, rows[0][1], None)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     found = {r.vec_id: r for r in vector_links(frame, pivots=4, home_tile=16, tile=50).collect()}
+    assert found == {r.vec_id: r for r in vector_links(frame, home_tile=2, tile=4).collect()}
 
     usable = [r for r in rows if r[2] is not None and r[1] and None not in r[1] and np.isfinite(r[1]).all() and any(r[1])]
     pairs = []
@@ -60,6 +61,16 @@ def test_vectors_link_as_in_a_comparison_of_all_pairs(spark):
         assert (row.n_links, row.component_id, row.kept) == (links[vec_id], groups.of(vec_id), groups.of(vec_id) == vec_id)
 
 
+def test_pivots_grow_with_the_table():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(300, 32))
+    sample = centres[rng.integers(300, size=4096)] + rng.normal(size=(4096, 32)) * 0.1
+    sample /= np.linalg.norm(sample, axis=1)[:, None]
+    counts = [cheapest_pivots(sample, 0.2, n, n * n) for n in (1e3, 1e4, 2e4, 4e4, 1e5, 1e7)]
+    assert counts == sorted(counts) and (counts[0], counts[-1]) == (PIVOTS[0], PIVOTS[-1]) and len(set(counts)) > 2
+    assert cheapest_pivots(sample[:1], 0.2, 1, 1) == PIVOTS[0]
+
+
 def test_every_two_bits_are_left_out_by_some_mask():
     masks = [m & (1 << 64) - 1 for m in covering_masks(2)]
     assert all(any(not m & (1 << i | 1 << j) for m in masks) for i in range(64) for j in range(64))
