@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from emporium.functions.money import MONEY, line_total
 from emporium.functions.status import status_rows
 from emporium.operators.keys import assign_dense_keys
+from emporium.operators.relational import aggregate_with_distinct
 from emporium.plans.store_load import STORE_CTES_SQL
 from emporium.plans.warehouse import (
     FULL_WAREHOUSE_CTES_SQL,
@@ -187,12 +188,13 @@ def sales_by_country_month(warehouse: Tables) -> DataFrame:
     lines = warehouse["fact_sales"].join(
         warehouse["dim_customer"].select("customer_key", "customer_id", "country"), "customer_key"
     ).join(F.broadcast(warehouse["dim_time"].select("date_key", "year", "month")), "date_key")
-    return lines.groupBy("country", "year", "month").agg(
-        F.count_distinct("sale_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("buyers"),
-        F.sum("total_amount").cast(MONEY).alias("total_revenue"),
-        F.coalesce(F.sum(F.when(F.col("is_paid"), F.col("total_amount"))), F.lit(0)).cast(MONEY)
-        .alias("paid_revenue"),
+    measures = {
+        "total_revenue": F.sum("total_amount").cast(MONEY),
+        "paid_revenue": F.coalesce(F.sum(F.when(F.col("is_paid"), F.col("total_amount"))), F.lit(0)).cast(MONEY),
+    }
+    groups = ["country", "year", "month"]
+    return aggregate_with_distinct(lines, groups, measures, {"total_orders": "sale_id", "buyers": "customer_id"}).select(
+        *groups, "total_orders", "buyers", "total_revenue", "paid_revenue"
     )
 
 

@@ -175,7 +175,7 @@ def daily_category_batch(store: Tables) -> Callable[[DataFrame, Batch], None]:
         totals = _table_or(batch.result, "daily_category_sales",
                            spark.createDataFrame([], DAILY_SCHEMA))
         lines = batch_df.select("sale_id", "product_id", "amount", "price_per_piece").distinct()
-        accepted = lines.join(sales, "sale_id").join(categories, "product_id").select(
+        accepted = lines.join(sales, "sale_id").join(F.broadcast(categories), "product_id").select(
             "sale_id", "product_id", "amount", "price_per_piece", "order_date", "category_name"
         )
         fresh = accepted.join(
@@ -211,10 +211,10 @@ def fact_append_batch(store: Tables, warehouse: Tables, as_of: str) -> Callable[
                 "product_id", store["product"], "product_id"),
             "sale_id", store["sale"], "sale_id",
         )
-        candidates = wh.described_lines(
+        candidates = wh.with_total(wh.described_lines(
             wh.with_product_key(lines, warehouse["dim_product"]), store["sale"], store["status_update"],
             warehouse["dim_customer"], warehouse["dim_time"], warehouse["dim_status"],
-        ).where(F.col("date_key").isNotNull()).withColumn("last_updated", F.lit(as_of).cast("date"))
+        )).where(F.col("date_key").isNotNull()).withColumn("last_updated", F.lit(as_of).cast("date"))
         current = _table_or(batch.result, "fact_sales", wh.empty_table(spark, "fact_sales"))
         fresh = candidates.join(current.select("sale_id", "product_key"),
                                 ["sale_id", "product_key"], "left_anti")

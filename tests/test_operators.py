@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from emporium.operators.keys import assign_dense_keys
 from emporium.operators.quality import length_violations, null_counts, unique_violations
-from emporium.operators.relational import keep_referenced, latest_per_key
+from emporium.operators.relational import aggregate_with_distinct, distinct_rows, keep_referenced, latest_per_key
+from emporium.plans import warehouse as wh
 from emporium.sources.tables import TableSet
 
 
@@ -78,3 +79,26 @@ def test_table_set_publishes_all_or_nothing(spark):
     assert tables.read("b").count() == 7
     with pytest.raises(KeyError):
         tables.read("missing")
+
+
+def test_distinct_rows_compares_whole_rows_nulls_included(spark):
+    rows = [(1, "a"), (1, "a"), (1, None), (1, None), (None, "a"), (None, "a"), (2, "a")]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(3)
+    assert sorted(map(str, distinct_rows(df, ["k"]).collect())) == sorted(map(str, df.distinct().collect()))
+
+
+def test_distinct_counts_hold_no_row_more_than_once(spark):
+    rows = [("x", 1, 5), ("x", 1, 6), ("x", 2, None), ("y", None, None), (None, 3, 7), (None, 3, 7)]
+    df = spark.createDataFrame(rows, "g string, a int, b int")
+    counted = aggregate_with_distinct(df, ["g"], {"total": F.sum("b")}, {"n_a": "a", "n_b": "b"})
+    plain = df.groupBy("g").agg(F.sum("b"), F.count_distinct("a"), F.count_distinct("b"))
+    assert sorted(map(tuple, counted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" in plain._jdf.queryExecution().executedPlan().toString() and "Expand" not in plan
+
+
+def test_facts_meet_the_catalogue_without_a_shuffle(spark):
+    fact = wh.empty_table(spark, "fact_sales")
+    joined = wh.with_category_key(fact, wh.empty_table(spark, "dim_product"), wh.empty_table(spark, "dim_subcategory"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
