@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.money import MONEY, line_total
 from emporium.functions.status import STATUS_CODES
-from emporium.operators.keys import assign_dense_keys, max_key
-from emporium.operators.relational import keep_referenced, latest_per_key
+from emporium.operators.keys import max_key, number_sorted
+from emporium.operators.relational import distinct_rows, keep_referenced, latest_per_key
 from emporium.operators.scd2 import (
     DIMENSION_COLUMNS,
     merge_versions,
@@ -27,6 +27,7 @@ from emporium.operators.scd2 import (
 from emporium.plans import warehouse as wh
 from emporium.plans.store_load import strict_date
 from emporium.schemas import RAW_SCHEMAS
+from emporium.session import checkpoint_root
 from emporium.sources.tables import TableSet
 
 Tables = Mapping[str, DataFrame]
@@ -148,6 +149,7 @@ def status_quarantine_batch(sales: DataFrame) -> Callable[[DataFrame, Batch], No
 
 # daily category sales ---------------------------------------------------------------------
 
+LINE = ["sale_id", "product_id", "amount", "price_per_piece"]
 SEEN_LINES_SCHEMA = ("sale_id bigint, product_id bigint, amount int, "
                      "price_per_piece decimal(20,4), order_date date, category_name string")
 DAILY_SCHEMA = ("order_date date, category_name string, total_orders bigint, "
@@ -202,25 +204,27 @@ def daily_category_batch(store: Tables) -> Callable[[DataFrame, Batch], None]:
 # sales fact appends ----------------------------------------------------------------------
 
 def fact_append_batch(store: Tables, warehouse: Tables, as_of: str) -> Callable[[DataFrame, Batch], None]:
-    """Append each arriving line that qualifies for the sales fact exactly once."""
+    """Append each arriving line that qualifies for the sales fact exactly once.
+
+    What a line takes from its sale is the same in every batch, so it is worked out once.
+    Lines are numbered densely, in no particular order.
+    """
+    checkpoint_root(store["sale"].sparkSession)
+    sales = wh.described_sales(
+        store["sale"], store["status_update"], warehouse["dim_customer"], warehouse["dim_time"], warehouse["dim_status"]
+    ).where(F.col("date_key").isNotNull()).checkpoint()
+
     def apply(batch_df: DataFrame, batch: Batch) -> None:
         spark = batch_df.sparkSession
         lines = keep_referenced(
-            keep_referenced(
-                batch_df.select("sale_id", "product_id", "amount", "price_per_piece").distinct(),
-                "product_id", store["product"], "product_id"),
-            "sale_id", store["sale"], "sale_id",
-        )
-        candidates = wh.with_total(wh.described_lines(
-            wh.with_product_key(lines, warehouse["dim_product"]), store["sale"], store["status_update"],
-            warehouse["dim_customer"], warehouse["dim_time"], warehouse["dim_status"],
-        )).where(F.col("date_key").isNotNull()).withColumn("last_updated", F.lit(as_of).cast("date"))
+            distinct_rows(batch_df.select(*LINE), ["sale_id"]), "product_id", F.broadcast(store["product"]), "product_id")
+        candidates = wh.with_product_key(lines, warehouse["dim_product"]).join(sales, "sale_id")
         current = _table_or(batch.result, "fact_sales", wh.empty_table(spark, "fact_sales"))
-        fresh = candidates.join(current.select("sale_id", "product_key"),
-                                ["sale_id", "product_key"], "left_anti")
-        keyed = assign_dense_keys(fresh, ["sale_id", "product_key"], "sales_key",
-                                  max_key(current, "sales_key"))
-        batch.staging.append("fact_sales", keyed.select(*current.columns))
+        # Stored keys are small on disk and large in memory, so they aren't sent to every task.
+        fresh = candidates.join(current.select(*wh.LINE_KEY).hint("merge"), wh.LINE_KEY, "left_anti").checkpoint()
+        keyed = wh.with_total(number_sorted(fresh, "sales_key", batch.result.keys_used().get("fact_sales", 0)))
+        batch.staging.append("fact_sales", keyed.withColumn("last_updated", F.lit(as_of).cast("date"))
+                             .select(*current.columns))
 
     return apply
 

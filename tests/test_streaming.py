@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import os
 import tempfile
+from decimal import Decimal
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from emporium.plans import warehouse as wh
 from emporium.plans.warehouse import latest_status
 from emporium.schemas import RAW_SCHEMAS
 from emporium.sources.tables import TableSet
@@ -48,3 +53,54 @@ def test_latest_status_survives_restart(spark):
     assert got == expected
     assert [r[1] for r in got] == [8, 6]
     assert result.meta()["last_batch"] == 3
+
+
+def _streamed(spark, extract, batches, apply, table):
+    """The result table after each of `batches` arrived as one file."""
+    base = tempfile.mkdtemp(prefix="emporium-stream-")
+    for index, rows in enumerate(batches):
+        spark.createDataFrame(rows, RAW_SCHEMAS[extract]).coalesce(1).write.parquet(f"{base}/arrivals/part-{index}")
+    result = TableSet(spark, f"{base}/result")
+    streaming.run_stream(spark, extract, f"{base}/arrivals/*", f"{base}/checkpoint", result, apply)
+    return result.read(table)
+
+
+def _line(spark, sale, product, amount, price="2.0000"):
+    """A made-up order line; columns it doesn't name are NULL."""
+    values = {"sale_id": sale, "product_id": product, "amount": amount, "price_per_piece": Decimal(price)}
+    return tuple(values.get(field.name) for field in spark.createDataFrame([], RAW_SCHEMAS["order_line"]).schema)
+
+
+def _shop(spark):
+    """A made-up store of two categories, three products and two orders."""
+    return {
+        "category": spark.createDataFrame([(1, "Books"), (2, "Toys")], "category_id long, category_name string"),
+        "subcategory": spark.createDataFrame([(1, 1), (2, 2)], "subcategory_id long, category_id long"),
+        "product": spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "product_id long, subcategory_id long"),
+        "sale": spark.createDataFrame(
+            [(10, 7, dt.date(2026, 1, 5), "Shipped", True), (11, 7, dt.date(2026, 1, 5), "Shipped", False)],
+            "sale_id long, customer_id long, ordered_at date, shipping_status string, is_paid boolean"),
+        "status_update": spark.createDataFrame(
+            [(1, 10, "Delivered", None)], "status_update_id long, sale_id long, status_change string, update_date date"),
+    }
+
+
+def test_streamed_facts_work_out_the_sales_once(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(wh, "latest_status", lambda log: calls.append(1) or latest_status(log))
+    warehouse = {
+        "dim_product": spark.createDataFrame([(1, 101), (3, 103)], "product_id long, product_key long"),
+        "dim_customer": spark.createDataFrame([(7, 70, True)], "customer_id long, customer_key long, is_current boolean"),
+        "dim_time": spark.createDataFrame([(dt.date(2026, 1, 5), 5)], "full_date date, date_key long"),
+        "dim_status": spark.createDataFrame([("Shipped", 3), ("Delivered", 4)], "status_code string, status_key long"),
+    }
+    line = functools.partial(_line, spark)
+    batches = [[line(10, 1, 1), line(10, 1, 1)], [line(10, 1, 1), line(11, 3, 2), line(99, 1, 1)]]
+    apply = streaming.fact_append_batch(_shop(spark), warehouse, "2027-01-01")
+    got = _streamed(spark, "order_line", batches, apply, "fact_sales").select(
+        "sales_key", "sale_id", "product_key", "status_key", "total_amount")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 10, 101, 4, Decimal("2.0000")), (2, 11, 103, 3, Decimal("4.0000"))]
+    assert len(calls) == 1
+
+
