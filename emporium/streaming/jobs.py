@@ -150,8 +150,8 @@ def status_quarantine_batch(sales: DataFrame) -> Callable[[DataFrame, Batch], No
 # daily category sales ---------------------------------------------------------------------
 
 LINE = ["sale_id", "product_id", "amount", "price_per_piece"]
-SEEN_LINES_SCHEMA = ("sale_id bigint, product_id bigint, amount int, "
-                     "price_per_piece decimal(20,4), order_date date, category_name string")
+SEEN_LINES_SCHEMA = ("sale_id bigint, product_id bigint, amount int, price_per_piece decimal(20,4), "
+                     "order_date date, category_name string, opens_order boolean")
 DAILY_SCHEMA = ("order_date date, category_name string, total_orders bigint, "
                 "total_items_sold bigint, total_revenue decimal(20,4)")
 
@@ -160,8 +160,9 @@ def daily_category_batch(store: Tables) -> Callable[[DataFrame, Batch], None]:
     """Keep per (order date, category) totals as order lines stream in.
 
     Accepted lines are remembered, so a copy arriving in a later batch is
-    recognised; the groups a batch touches are recomputed from the
-    remembered lines, which keeps distinct order counts exact.
+    recognised.  A new line also notes whether it is the first of its order in
+    its category (`opens_order`): an order has one date, so these lines add up
+    to distinct orders, and a batch adds its own figures to the totals.
     """
     sales = store["sale"].where(F.col("ordered_at").isNotNull()).select(
         "sale_id", F.col("ordered_at").alias("order_date")
@@ -170,33 +171,37 @@ def daily_category_batch(store: Tables) -> Callable[[DataFrame, Batch], None]:
         F.broadcast(store["subcategory"].select("subcategory_id", "category_id")), "subcategory_id"
     ).join(F.broadcast(store["category"].select("category_id", "category_name")), "category_id") \
         .select("product_id", "category_name")
+    group = ["order_date", "category_name"]
 
     def apply(batch_df: DataFrame, batch: Batch) -> None:
         spark = batch_df.sparkSession
         seen = _table_or(batch.result, "seen_lines", spark.createDataFrame([], SEEN_LINES_SCHEMA))
         totals = _table_or(batch.result, "daily_category_sales",
                            spark.createDataFrame([], DAILY_SCHEMA))
-        lines = batch_df.select("sale_id", "product_id", "amount", "price_per_piece").distinct()
-        accepted = lines.join(sales, "sale_id").join(F.broadcast(categories), "product_id").select(
-            "sale_id", "product_id", "amount", "price_per_piece", "order_date", "category_name"
+        # Old and new lines of an order meet in one task, which compares them there.
+        lines = seen.select(*LINE, F.lit(False).alias("is_new")).unionByName(
+            batch_df.select(*LINE, F.lit(True).alias("is_new"))
+        ).repartition("sale_id")
+
+        def first(*columns: str) -> Column:
+            return F.row_number().over(Window.partitionBy(*columns).orderBy("is_new")) == 1
+
+        fresh = (
+            lines.withColumn("_first", first(*LINE)).where("_first")
+            .join(F.broadcast(categories), "product_id")
+            .withColumn("opens_order", first("sale_id", "category_name"))
+            .where("is_new").join(sales, "sale_id")
         )
-        fresh = accepted.join(
-            seen, ["sale_id", "product_id", "amount", "price_per_piece"], "left_anti"
+        batch.staging.append("seen_lines", fresh.select(*seen.columns))
+        added = batch.staging.read_segment("seen_lines").groupBy(*group).agg(
+            F.count_if("opens_order").alias("total_orders"),
+            F.sum("amount").alias("total_items_sold"),
+            F.sum(line_total(F.col("amount"), F.col("price_per_piece"))).cast(MONEY).alias("total_revenue"),
         )
-        batch.staging.append("seen_lines", fresh)
-        all_seen = batch.staging.read("seen_lines")
-        touched = batch.staging.read_segment("seen_lines").select(
-            "order_date", "category_name"
-        ).distinct()
-        recomputed = all_seen.join(touched, ["order_date", "category_name"], "left_semi") \
-            .groupBy("order_date", "category_name").agg(
-                F.count_distinct("sale_id").alias("total_orders"),
-                F.sum("amount").cast("long").alias("total_items_sold"),
-                F.sum(line_total(F.col("amount"), F.col("price_per_piece"))).cast(MONEY)
-                .alias("total_revenue"),
-            )
-        kept = totals.join(touched, ["order_date", "category_name"], "left_anti")
-        batch.staging.replace("daily_category_sales", kept.unionByName(recomputed))
+        batch.staging.replace("daily_category_sales", totals.unionByName(added).groupBy(*group).agg(
+            F.sum("total_orders").alias("total_orders"), F.sum("total_items_sold").alias("total_items_sold"),
+            F.sum("total_revenue").cast(MONEY).alias("total_revenue"),
+        ))
 
     return apply
 

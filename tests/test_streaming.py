@@ -85,6 +85,17 @@ def _shop(spark):
     }
 
 
+def test_daily_totals_count_orders_and_copies_once_over_batches(spark):
+    line = functools.partial(_line, spark)
+    batches = [[line(10, 1, 1), line(10, 1, 1), line(10, 3, None)],
+               [line(10, 1, 1), line(10, 2, 3), line(10, 3, None), line(99, 1, 1)],
+               [line(11, 1, 5), line(10, 3, 4)]]
+    got = _streamed(spark, "order_line", batches, streaming.daily_category_batch(_shop(spark)), "daily_category_sales")
+    day = dt.date(2026, 1, 5)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (day, "Books", 2, 9, Decimal("18.0000")), (day, "Toys", 1, 4, Decimal("8.0000"))]
+
+
 def test_streamed_facts_work_out_the_sales_once(spark, monkeypatch):
     calls = []
     monkeypatch.setattr(wh, "latest_status", lambda log: calls.append(1) or latest_status(log))
