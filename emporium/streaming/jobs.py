@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emporium.functions.money import MONEY, line_total
 from emporium.functions.status import STATUS_CODES
 from emporium.operators.keys import max_key, number_sorted
-from emporium.operators.relational import distinct_rows, keep_referenced, latest_per_key
+from emporium.operators.relational import distinct_rows, keep_referenced
 from emporium.operators.scd2 import (
     DIMENSION_COLUMNS,
     merge_versions,
@@ -91,25 +91,17 @@ LATEST_SCHEMA = "sale_id bigint, status_update_id bigint, status_change string,
 def latest_status_batch(sales: DataFrame) -> Callable[[DataFrame, Batch], None]:
     """Fold a batch of status entries into the latest entry per order.
 
-    Only orders the batch touches are recomputed; an older late entry never
-    displaces a later-dated one because the same ordering decides every merge.
+    The latest entry so far competes with the batch's entries, so repeats change
+    nothing and an older late entry never displaces a later-dated one.
     """
     def apply(batch_df: DataFrame, batch: Batch) -> None:
         spark = batch_df.sparkSession
-        entries = keep_referenced(batch_df.distinct(), "sale_id", sales, "sale_id").select(
+        entries = keep_referenced(batch_df, "sale_id", sales, "sale_id").select(
             "sale_id", "status_update_id", "status_change",
             strict_date(F.col("update_date"), "update_date").alias("update_date"),
         )
         current = _table_or(batch.result, "latest_status", spark.createDataFrame([], LATEST_SCHEMA))
-        touched = entries.select("sale_id").distinct()
-        candidates = current.join(touched, "sale_id", "left_semi").unionByName(entries)
-        merged = latest_per_key(
-            candidates, ["sale_id"],
-            [F.col("update_date").isNull(), F.col("update_date"), F.col("status_update_id")],
-            ["status_update_id", "status_change", "update_date"],
-        )
-        untouched = current.join(touched, "sale_id", "left_anti")
-        batch.staging.replace("latest_status", untouched.unionByName(merged))
+        batch.staging.replace("latest_status", wh.latest_status(current.unionByName(entries)))
 
     return apply
 

@@ -115,3 +115,16 @@ def test_streamed_facts_work_out_the_sales_once(spark, monkeypatch):
     assert len(calls) == 1
 
 
+def test_latest_status_is_dealt_out_once_per_batch(spark):
+    current = spark.createDataFrame([(10, 1, "Shipped", dt.date(2026, 1, 5))], streaming.LATEST_SCHEMA)
+    # a made-up status entry
+    entries = spark.createDataFrame([(2, 10, "Delivered", "1/9/2026")], RAW_SCHEMAS["status_log"])
+    written = []
+    batch = SimpleNamespace(
+        result=SimpleNamespace(table_names=lambda: ["latest_status"], read=lambda name: current),
+        staging=SimpleNamespace(replace=lambda name, df: written.append(df)),
+    )
+    streaming.latest_status_batch(spark.createDataFrame([(10,)], "sale_id long"))(entries, batch)
+    assert [r.status_update_id for r in written[0].collect()] == [2]
+    plan = written[0].select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
