@@ -4,20 +4,19 @@ Sums add up from one level to the next, distinct counts don't.  Each figure is
 therefore counted from the smallest table that still tells it:
 
 * sums, from one row per category and month;
-* orders, from one row per order and product level: an order has one date, so
-  its counts add up over time;
-* customers, from one row per customer at each crossing.
+* orders and customers, from their first row in every group: rows are dealt out
+  by order or customer and compared there, and only counts travel on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.money import MONEY
-from emporium.plans.warehouse import FULL_WAREHOUSE_CTES_SQL
+from emporium.plans.warehouse import FULL_WAREHOUSE_CTES_SQL, with_category_key
 
 PRODUCT_LEVELS = ("category_group", "category_name")
 TIME_LEVELS = ("year", "quarter", "month")
@@ -38,22 +37,41 @@ def _rolled_up(df: DataFrame, columns: tuple[str, ...], depth: str) -> DataFrame
     return df.select(*rest, F.explode(F.array(*map(kept, range(len(columns) + 1)))).alias("level")).select(*rest, "level.*")
 
 
+def _different(df: DataFrame, column: str, name: str) -> DataFrame:
+    """How many values `column` has in every group at the twelve crossings, as `name`.
+
+    The rows of one value lie in one task, in the order of their time.  A row that
+    shares its first n time columns with the row before it is the value's first one
+    at finer time levels only, so no row is repeated for the time levels.
+    """
+    rows = _rolled_up(df.select(column, *LEVELS).repartition(column), PRODUCT_LEVELS, "product_depth")
+    before = F.lag(F.struct(*TIME_LEVELS)).over(
+        Window.partitionBy(column, "product_depth", *PRODUCT_LEVELS).orderBy(*TIME_LEVELS))
+    opens = F.when(F.col("before").isNull(), 0)
+    for n, level in enumerate(TIME_LEVELS, 1):
+        opens = opens.when(F.col(f"before.{level}") != F.col(level), n)
+    firsts = (
+        rows.withColumn("before", before).withColumn("opens", opens).where("opens IS NOT NULL")
+        .groupBy("product_depth", *LEVELS, "opens").agg(F.count("*").alias(name))
+    )
+    return _rolled_up(firsts, TIME_LEVELS, "time_depth").where("opens <= time_depth").drop("opens")
+
+
 def sales_cube(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Orders, customers, items, revenue and paid revenue of every group at the twelve crossings.
 
     Columns finer than a row's level are NULL.
     """
-    category = warehouse["dim_subcategory"].join(F.broadcast(warehouse["dim_category"]), "category_key")
-    products = warehouse["dim_product"].join(F.broadcast(category), "subcategory_key").select("product_key", *PRODUCT_LEVELS)
     customers = warehouse["dim_customer"].select("customer_key", "customer_id")
     # One row per order and category feeds all three counts.
     orders = (
-        warehouse["fact_sales"].join(products, "product_key")
-        .groupBy("sale_id", "customer_key", "date_key", *PRODUCT_LEVELS)
+        with_category_key(warehouse["fact_sales"], warehouse["dim_product"], warehouse["dim_subcategory"])
+        .groupBy("sale_id", "customer_key", "date_key", "category_key")
         .agg(
             F.sum("amount").alias("items"), F.sum("total_amount").alias("revenue"),
             F.sum(F.when(F.col("is_paid"), F.col("total_amount"))).alias("paid"),
         )
+        .join(F.broadcast(warehouse["dim_category"].select("category_key", *PRODUCT_LEVELS)), "category_key")
         .join(F.broadcast(warehouse["dim_time"].select("date_key", *TIME_LEVELS)), "date_key")
         .join(customers, "customer_key")
         .select("sale_id", "customer_id", *LEVELS, "items", "revenue", "paid")
@@ -62,10 +80,8 @@ def sales_cube(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     depths = ["product_depth", "time_depth"]
     every = lambda df: _rolled_up(_rolled_up(df, PRODUCT_LEVELS, depths[0]), TIME_LEVELS, depths[1])
     sums = every(orders.groupBy(*LEVELS).agg(*(F.sum(c).alias(c) for c in ("items", "revenue", "paid"))))
-    by_product = _rolled_up(orders.select("sale_id", *LEVELS), PRODUCT_LEVELS, depths[0]).distinct()
-    counted = _rolled_up(by_product.groupBy(depths[0], *LEVELS).agg(F.count("*").alias("n_orders")), TIME_LEVELS, depths[1])
-    buyers = every(orders.select("customer_id", *LEVELS).distinct()).distinct()
-    buyers = buyers.groupBy(*depths, *LEVELS).agg(F.count("*").alias("n_customers"))
+    counted = _different(orders, "sale_id", "n_orders")
+    buyers = _different(orders.select("customer_id", *LEVELS).distinct(), "customer_id", "n_customers")
     figures = sums.unionByName(counted, allowMissingColumns=True).unionByName(buyers, allowMissingColumns=True)
     return figures.groupBy(*depths, *LEVELS).agg(
         F.sum("n_orders").alias("total_orders"), F.sum("n_customers").alias("unique_customers"),

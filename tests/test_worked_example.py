@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from decimal import Decimal
 
 import pytest
 
-from emporium.plans import reports, store_load, warehouse as wh
+from emporium.plans import reports, sales_cube, store_load, warehouse as wh
 from emporium.session import work_path
 from emporium.sources.tables import TableSet
 from tests.test_loads_and_warehouse import _raw
@@ -150,3 +151,14 @@ def test_store_reports(store, report):
 def test_warehouse_reports(warehouse, report):
     columns, expected = WAREHOUSE_EXPECTED[report]
     assert _exact(report(warehouse).select(*columns).collect()) == _exact(expected)
+
+
+def _dealt_by(df):
+    """The columns by which each shuffle of the plan deals out rows."""
+    return re.findall(r"Exchange hashpartitioning\(([^)]*)\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_cube_repeats_no_customer_before_a_shuffle(warehouse):
+    dealt = _dealt_by(sales_cube.sales_cube(warehouse))
+    assert any("customer_id" in columns for columns in dealt)
+    assert not [columns for columns in dealt if "customer_id" in columns and "depth" in columns]
