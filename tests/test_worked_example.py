@@ -158,6 +158,13 @@ def _dealt_by(df):
     return re.findall(r"Exchange hashpartitioning\(([^)]*)\)", df._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.mark.parametrize("report", ["oltp_sales_by_category"])
+def test_lines_travel_without_names(store, report):
+    dealt = _dealt_by(reports.STORE_REPORTS[report](store))
+    assert any("sale_id" in columns for columns in dealt)
+    assert not [columns for columns in dealt if "sale_id" in columns and "_name" in columns]
+
+
 def test_cube_repeats_no_customer_before_a_shuffle(warehouse):
     dealt = _dealt_by(sales_cube.sales_cube(warehouse))
     assert any("customer_id" in columns for columns in dealt)
