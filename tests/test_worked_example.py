@@ -158,7 +158,7 @@ def _dealt_by(df):
     return re.findall(r"Exchange hashpartitioning\(([^)]*)\)", df._jdf.queryExecution().executedPlan().toString())
 
 
-@pytest.mark.parametrize("report", ["oltp_sales_by_category"])
+@pytest.mark.parametrize("report", ["oltp_sales_by_category", "oltp_top_products"])
 def test_lines_travel_without_names(store, report):
     dealt = _dealt_by(reports.STORE_REPORTS[report](store))
     assert any("sale_id" in columns for columns in dealt)
