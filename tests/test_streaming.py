@@ -124,7 +124,7 @@ def test_latest_status_is_dealt_out_once_per_batch(spark):
         result=SimpleNamespace(table_names=lambda: ["latest_status"], read=lambda name: current),
         staging=SimpleNamespace(replace=lambda name, df: written.append(df)),
     )
-    streaming.latest_status_batch(spark.createDataFrame([(10,)], "sale_id long"))(entries, batch)
+    streaming.latest_status_batch(F.broadcast(spark.createDataFrame([(10,)], "sale_id long")))(entries, batch)
     assert [r.status_update_id for r in written[0].collect()] == [2]
     plan = written[0].select("*")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
