@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.operators.keys import assign_dense_keys
+from emporium.operators.keys import assign_dense_keys, count_repeats, sort_for_keys
 from emporium.operators.quality import length_violations, null_counts, unique_violations
 from emporium.operators.relational import aggregate_with_distinct, distinct_rows, keep_referenced, latest_per_key
 from emporium.plans import warehouse as wh
@@ -33,6 +33,24 @@ def test_dense_keys_on_empty_input(spark):
     assert assign_dense_keys(empty, ["a"], "k").count() == 0
 
 
+def test_repeated_keys_are_counted_where_the_rows_lie(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([(1, 1, 5), (1, 1, 6), (1, 2, 5), (2, 1, 5)], "sale long, product long, amount int")
+    counted, seen = count_repeats(distinct_rows(rows, ["sale"]), ["sale", "product"])
+    counted.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1  # the one that brings equal rows together
+    counted.write.parquet(str(tmp_path / "rows"))
+    assert seen.get["repeats"] == 1
+    sorted_rows, seen = count_repeats(rows, ["sale", "product"])
+    assert sort_for_keys(sorted_rows, ["sale", "product"]).count() == 4
+    assert seen.get["repeats"] >= 1
+
+
+def test_latest_per_key_orders_by_named_columns(spark):
+    df = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (2, 20, "c")], "k long, id long, t string")
+    got = latest_per_key(df, ["k"], ["id"], ["id", "t"])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 11, "b"), (2, 20, "c")]
+
+
 def test_latest_per_key_prefers_null_date_then_higher_id(spark):
     rows = [(1, 10, "2026-01-05"), (1, 11, "2026-01-05"), (1, 9, "2026-01-01"),
             (2, 20, None), (2, 21, "2027-01-01"), (3, 30, None), (3, 31, None)]
