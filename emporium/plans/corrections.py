@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.money import line_total
+from emporium.operators.relational import change_rows, few_keys, rows_of
 from emporium.plans.monthly_facts import months_of
 from emporium.plans.warehouse import LINE_KEY, daily_table, in_months
 from emporium.sources.tables import TableSet
@@ -67,24 +68,33 @@ def correct_orders(shop: TableSet, deleted: DataFrame, amended: DataFrame, as_of
     nothing is.
     """
     tables, rows = shop.tables(), shop.row_counts()
-    changes = line_changes(tables["sale_products"], deleted, amended).checkpoint()
-    gone = deleted.select("sale_id")
+    named = few_keys(deleted.select("sale_id").union(amended.select("sale_id")), "sale_id")
+    changes = line_changes(rows_of(tables["sale_products"], named, "sale_id"), deleted, amended).checkpoint()
+    gone = few_keys(deleted, "sale_id")
+    gone = deleted.select("sale_id") if gone is None else gone
     if changes.isEmpty() and tables["sale"].join(gone, "sale_id", "left_semi").isEmpty():
         return []
     staging = shop.begin()
     for name in ("sale", "status_update"):
         staging.replace(name, tables[name].join(gone, "sale_id", "left_anti").select(*tables[name].columns))
-    staging.replace("sale_products", _corrected(tables["sale_products"], changes, STORE_KEY))
+    # Lines of all other orders are copied without being compared with the changes.
+    orders = few_keys(changes, "sale_id")
+    staging.replace("sale_products", change_rows(
+        tables["sale_products"], orders, "sale_id", lambda lines: _corrected(lines, changes, STORE_KEY)))
 
     keyed = changes.join(tables["dim_product"].select("product_id", "product_key"), "product_id")
-    bridge = _corrected(tables["bridge_order_product"], keyed, LINE_KEY)
+    bridge = change_rows(
+        tables["bridge_order_product"], orders, "sale_id", lambda lines: _corrected(lines, keyed, LINE_KEY))
     left = staging.replace("bridge_order_product", bridge)
     staging.retire_keys("bridge_order_product", rows["bridge_order_product"] - left)
 
-    touched = tables["fact_sales"].select(*LINE_KEY, "date_key").join(keyed, LINE_KEY, "left_semi").checkpoint()
+    touched = rows_of(tables["fact_sales"].select(*LINE_KEY, "date_key"), orders, "sale_id").join(
+        keyed, LINE_KEY, "left_semi").checkpoint()
     months = months_of(touched, tables["dim_time"])
     if months:
-        fact = _corrected(shop.read("fact_sales", months), keyed, LINE_KEY, last_updated=F.lit(as_of).cast("date"))
+        fact = change_rows(
+            shop.read("fact_sales", months), orders, "sale_id",
+            lambda lines: _corrected(lines, keyed, LINE_KEY, last_updated=F.lit(as_of).cast("date")))
         left = staging.write_parts("fact_sales", in_months(fact, tables["dim_time"]), "sales_month", replaced=months)
         staging.retire_keys("fact_sales", rows["fact_sales"] - left)
         daily = daily_table(

@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 
+from emporium.operators import relational
 from emporium.plans import corrections, stock, warehouse as wh
 from emporium.session import work_path
 from emporium.sources.tables import TableSet
@@ -65,6 +66,27 @@ def test_corrected_layers_equal_a_new_build_and_keep_their_keys(spark):
     assert shop.current_version() == version
 
 
+def test_only_lines_of_corrected_orders_are_compared_unless_they_are_many(spark, monkeypatch):
+    deleted = spark.createDataFrame([(50,)], "sale_id long")
+    amended = spark.createDataFrame([(51, 100, 5)], "sale_id long, product_id long, amount int")
+    compared, correct, results = [], corrections._corrected, []
+
+    def noted(lines, *args, **also):
+        compared.append({r.sale_id for r in lines.select("sale_id").collect()})
+        return correct(lines, *args, **also)
+
+    monkeypatch.setattr(corrections, "_corrected", noted)
+    for limit, orders in ((relational.FEW_KEYS, {50, 51}), (0, {50, 51, 52})):
+        monkeypatch.setattr(relational, "FEW_KEYS", limit)
+        shop = _layers(spark, _shop(spark))
+        compared.clear()
+        corrections.correct_orders(shop, deleted, amended, "2026-07-01")
+        assert compared == [orders, orders, {50, 51}]  # of the fact, only their month is read
+        results.append({name: _rows(shop.read(name), *shop.read(name).columns) for name in (
+            "sale", "sale_products", "bridge_order_product", "fact_sales", "fact_daily_sales")})
+    assert results[0] == results[1]
+
+
 def test_later_runs_do_not_reuse_the_keys_of_deleted_rows(spark):
     shop = _layers(spark, _shop(spark))
     nothing = spark.createDataFrame([], "sale_id long, product_id long, amount int")

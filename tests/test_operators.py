@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from emporium.operators.keys import assign_dense_keys, count_repeats, sort_for_keys
 from emporium.operators.quality import length_violations, null_counts, unique_violations
-from emporium.operators.relational import aggregate_with_distinct, distinct_rows, keep_referenced, latest_per_key
+from emporium.operators import relational
+from emporium.operators.relational import (
+    aggregate_with_distinct, change_rows, distinct_rows, few_keys, keep_referenced, latest_per_key,
+)
 from emporium.plans import warehouse as wh
 from emporium.sources.tables import TableSet
 
@@ -120,3 +123,18 @@ def test_facts_meet_the_catalogue_without_a_shuffle(spark):
     joined = wh.with_category_key(fact, wh.empty_table(spark, "dim_product"), wh.empty_table(spark, "dim_subcategory"))
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_without_a_change_are_not_moved(spark, monkeypatch):
+    df = spark.createDataFrame([(1, 10), (2, 20), (2, 21), (None, 30)], "id long, n long")
+    news = spark.createDataFrame([(2, 7), (None, 8), (9, 9)], "id long, new long")
+    change = lambda rows: rows.join(news, "id", "left").selectExpr("id", "coalesce(new, n) AS n")
+    want = [(1, 10), (2, 7), (2, 7), (None, 30)]
+    by_id = lambda rows: sorted(map(tuple, rows.collect()), key=str)
+    assert by_id(change_rows(df, few_keys(news, "id"), "id", change)) == want
+    kept = change_rows(df, few_keys(news, "id"), "id", lambda rows: rows)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" in kept._jdf.queryExecution().sparkPlan().toString()
+    monkeypatch.setattr(relational, "FEW_KEYS", 1)
+    assert few_keys(news, "id") is None
+    assert by_id(change_rows(df, None, "id", change)) == want
