@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.money import MONEY
 from emporium.operators.quality import union_all
+from emporium.operators.relational import change_rows, few_keys
 from emporium.plans.warehouse import (
     FULL_WAREHOUSE_CTES_SQL, LINE_KEY, daily_table, in_months, month_parts, resolved_status,
 )
@@ -85,11 +86,10 @@ def refresh_order_state(store: Mapping[str, DataFrame], warehouse: TableSet, as_
         "is_paid": F.when(is_new, F.col("new_paid")).otherwise(F.col("is_paid")),
         "last_updated": F.when(is_new, F.lit(as_of).cast("date")).otherwise(F.col("last_updated")),
     }
-    updated = (
-        fact.join(changed.select(*LINE_KEY, "new_status", "new_paid"), LINE_KEY, "left")
-        .withColumns(fresh)
-        .select(*fact.columns)
-    )
+    news = changed.select(*LINE_KEY, "new_status", "new_paid")
+    updated = change_rows(
+        fact, few_keys(changed, "sale_id"), "sale_id",
+        lambda lines: lines.join(news, LINE_KEY, "left").withColumns(fresh).select(*fact.columns))
     staging = warehouse.begin()
     staging.write_parts("fact_sales", in_months(updated, tables["dim_time"]), "sales_month", replaced=months)
     repaid = changed.where("repaid")

@@ -126,6 +126,18 @@ def test_refresh_rewrites_changed_months_and_equals_a_new_build(spark):
     assert warehouse.current_version() == version
 
 
+def test_refresh_compares_only_lines_of_changed_orders(spark, monkeypatch):
+    warehouse, change_rows, compared = _warehouse(spark, _shop(spark)), monthly_facts.change_rows, []
+
+    def noted(fact, keys, key, change):
+        compared.append({r.sale_id for r in keys.collect()})
+        return change_rows(fact, keys, key, change)
+
+    monkeypatch.setattr(monthly_facts, "change_rows", noted)
+    monthly_facts.refresh_order_state(_shop(spark, paid="TRUE", status="Delivered"), warehouse, "2026-07-01")
+    assert compared == [{51}]
+
+
 def test_faults_stop_publishing_and_are_listed(spark):
     warehouse, findings = _warehouse(spark, _shop(spark)), _tables(spark)
     good, version = warehouse.tables(), warehouse.current_version()
