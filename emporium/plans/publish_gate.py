@@ -26,15 +26,34 @@ def _found(rows: DataFrame, table: str, column: str, key: tuple[str, ...], probl
     ).distinct()
 
 
-def _table_violations(spec: TableSpec, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+def unknown_references(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    """Per (table, column) that refers to rows its parent lacks, the keys in question.
+
+    Each key is looked up once, not once for every row that has it.
+    """
+    unknown = {}
+    for spec in WAREHOUSE_SPECS.values():
+        for column, parent, parent_column in spec.references:
+            known = tables[parent].select(F.col(parent_column).alias(column))
+            unknown[spec.name, column] = tables[spec.name].select(column).dropna().distinct().join(known, column, "left_anti")
+    found = union_all([
+        keys.limit(1).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"))
+        for (table, column), keys in unknown.items()
+    ])
+    return {(row.table_name, row.column_name): unknown[row.table_name, row.column_name] for row in found.collect()}
+
+
+def _table_violations(
+    spec: TableSpec, tables: Mapping[str, DataFrame], unknown: Mapping[tuple[str, str], DataFrame]
+) -> list[DataFrame]:
     df, key = tables[spec.name], spec.primary_key
     unique = df.where("is_current") if spec.name in CURRENT_ONLY else df
     repeated = unique.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
     found = [_found(repeated, spec.name, ",".join(key), key, "repeated_key")]
-    for column, parent, parent_column in spec.references:
-        known = tables[parent].select(F.col(parent_column).alias(column))
-        orphans = df.where(F.col(column).isNotNull()).join(known, column, "left_anti")
-        found.append(_found(orphans, spec.name, column, key, "unknown_reference"))
+    for column, _, _ in spec.references:
+        if (spec.name, column) in unknown:
+            orphans = df.join(unknown[spec.name, column], column, "left_semi")
+            found.append(_found(orphans, spec.name, column, key, "unknown_reference"))
     for column, limit in spec.max_length.items():
         long = df.where(F.char_length(F.rtrim(F.col(column))) > limit)
         found.append(_found(long, spec.name, column, key, "too_long"))
@@ -46,7 +65,8 @@ def warehouse_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     `row_key` is the row's natural key as text, parts joined by '|'.
     """
-    return union_all([found for spec in WAREHOUSE_SPECS.values() for found in _table_violations(spec, tables)])
+    unknown = unknown_references(tables)
+    return union_all([found for spec in WAREHOUSE_SPECS.values() for found in _table_violations(spec, tables, unknown)])
 
 
 def publish_checked(staging: Staging, findings: TableSet) -> None:

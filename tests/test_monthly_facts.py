@@ -138,6 +138,15 @@ def test_refresh_compares_only_lines_of_changed_orders(spark, monkeypatch):
     assert compared == [{51}]
 
 
+def test_an_unknown_key_is_looked_up_once_for_all_its_rows(spark):
+    tables = _warehouse(spark, _shop(spark)).tables()
+    assert publish_gate.unknown_references(tables) == {}
+    assert "LeftAnti" not in publish_gate.warehouse_violations(tables)._jdf.queryExecution().toString()
+    found = publish_gate.unknown_references(tables | {"dim_product": tables["dim_product"].where("product_id = 100")})
+    assert {place: [r[0] for r in keys.collect()] for place, keys in found.items()} == {
+        ("bridge_order_product", "product_key"): [2], ("fact_sales", "product_key"): [2]}
+
+
 def test_faults_stop_publishing_and_are_listed(spark):
     warehouse, findings = _warehouse(spark, _shop(spark)), _tables(spark)
     good, version = warehouse.tables(), warehouse.current_version()
